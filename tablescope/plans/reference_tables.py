@@ -1,0 +1,17 @@
+"""Quality scores of the small reference tables the service keeps (states, bakery prices)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablescope.operators import quality
+from tablescope.sources.tables import read_table
+
+
+def territory_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_report(read_table(spark, data_dir, "territories"))
+
+
+def price_list_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price column is text (one price is a range), so the table has no numeric column."""
+    return quality.quality_report(read_table(spark, data_dir, "price_list"))
