@@ -90,9 +90,13 @@ def parse_with(c: Column | str, fmt: str) -> Column:
     return F.when(c.rlike(f.regex), built)
 
 
-def format_counts(c: Column | str) -> list[Column]:
-    """One `count_if` per candidate format: how many values are dates in that format."""
-    return [F.count_if(parse_with(c, f.name).isNotNull()) for f in DATE_FORMATS]
+def date_candidate(c: Column) -> Column:
+    """The value where it could be a date in some candidate format, else NULL.
+
+    Every candidate has a four-digit year and fits in 32 characters, so one
+    cheap test spares the per-format checks for names, codes and free text.
+    """
+    return F.when((F.length(c) >= 6) & (F.length(c) <= 32) & c.rlike("[0-9]{4}"), c)
 
 
 def choose_format(counts: list[int]) -> tuple[str | None, int]:

@@ -62,9 +62,9 @@ def columns_by_kind(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, KINDS_SCHEMA)
 
 
-def profile_columns(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile_columns(df: DataFrame, approx: bool = False) -> DataFrame:
     """The profile table. Exact distinct counts use one grouped pass; `approx` uses sketches."""
-    stats = scan_columns(df, approx_distinct=approx, rsd=rsd)
+    stats = scan_columns(df, approx_distinct=approx)
     spark = df.sparkSession
     if approx:
         rows = [

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.functions.dates import DATE_FORMATS, NATIVE_FORMAT, choose_format, parse_with
+from tablescope.functions.dates import DATE_FORMATS, NATIVE_FORMAT, choose_format, date_candidate, parse_with
 from tablescope.functions.kinds import col, is_float, is_id_like, kind_of, nan_as_null
 
 
@@ -77,11 +77,13 @@ def scan_columns(
     dates: bool = True,
     moments: bool = True,
     approx_distinct: bool = False,
-    rsd: float = 0.01,
+    lg_k: int = 14,
 ) -> TableStats:
     """Per-column statistics of `df` (NaN read as NULL) from one aggregation."""
     df = nan_as_null(df)
     fields = df.schema.fields
+    text = [i for i, f in enumerate(fields) if kind_of(f.dataType) == "text"]
+    found_dates = date_format_counts(df, text) if dates and text else {}
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     for i, f in enumerate(fields):
         c = col(f.name)
@@ -96,11 +98,8 @@ def scan_columns(
                 F.min(d).alias(f"lo{i}"),
                 F.max(d).alias(f"hi{i}"),
             ]
-        if kind == "text" and dates:
-            for j, e in enumerate(F.count_if(parse_with(c, fm.name).isNotNull()) for fm in DATE_FORMATS):
-                aggs.append(e.alias(f"d{i}_{j}"))
         if approx_distinct:
-            aggs.append(F.approx_count_distinct(_distinct_key(f.name, f.dataType), rsd).alias(f"a{i}"))
+            aggs.append(distinct_sketch(_distinct_key(f.name, f.dataType), lg_k).alias(f"a{i}"))
     row = df.agg(*aggs).first().asDict()
     out = []
     for i, f in enumerate(fields):
@@ -110,7 +109,7 @@ def scan_columns(
             s.mean, s.sd, s.variance = row[f"m{i}"], row[f"s{i}"], row[f"v{i}"]
             s.minimum, s.maximum = row[f"lo{i}"], row[f"hi{i}"]
         if kind == "text" and dates:
-            s.format_counts = [row[f"d{i}_{j}"] for j in range(len(DATE_FORMATS))]
+            s.format_counts = found_dates.get(i, [0] * len(DATE_FORMATS))
             s.date_format, s.n_dates = choose_format(s.format_counts)
         if kind == "temporal":
             s.date_format, s.n_dates = NATIVE_FORMAT, s.n_present
@@ -120,6 +119,40 @@ def scan_columns(
     return TableStats(row["n"], out)
 
 
+def date_format_counts(df: DataFrame, positions: list[int]) -> dict[int, list[int]]:
+    """Per text column (by position): how many values are dates in each candidate format.
+
+    Only values that could be dates at all (`date_candidate`) are unpivoted
+    into `(position, value)` rows; each candidate format is then tested once
+    per such value and the counts are grouped by position. The generated code
+    stays the same size however many columns the table has.
+    """
+    fields = df.schema.fields
+    pairs = F.array(
+        *[F.struct(F.lit(i).alias("position"), date_candidate(col(fields[i].name)).alias("value")) for i in positions]
+    )
+    counts = (
+        df.select(F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .groupBy("position")
+        .agg(*[F.count_if(parse_with(F.col("value"), fm.name).isNotNull()).alias(f"f{j}")
+               for j, fm in enumerate(DATE_FORMATS)])
+    )
+    return {r["position"]: [r[f"f{j}"] for j in range(len(DATE_FORMATS))] for r in counts.collect()}
+
+
+def distinct_sketch(c: Column, lg_k: int = 14) -> Column:
+    """Estimated distinct non-null values from a HyperLogLog sketch with 2^lg_k buckets.
+
+    The sketch is one compact binary buffer per column, merged across
+    partitions, with a relative standard error of about 1.04 / sqrt(2^lg_k)
+    (0.8% at the default). Spark's `approx_count_distinct` at a comparable
+    precision keeps its registers as thousands of aggregation-buffer fields,
+    which is many times slower when several columns are sketched at once.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column: `(position, n_distinct)`.
 
