@@ -267,8 +267,8 @@ def approx_box_stats(df: DataFrame, key: str, measure: str, accuracy: int = 1000
 def ols_trend(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row `(n, slope, intercept, r2)` of the least-squares line y = intercept + slope·x.
 
-    Uses Spark's streaming-moment aggregates (`regr_*`, `corr`), so the fit is
-    one partial aggregation whatever the table size.
+    Uses Spark's streaming-moment aggregates (`regr_*`, `covar_pop`,
+    `var_pop`), so the fit is one partial aggregation whatever the table size.
     """
     xv, yv = value_of(df, x).cast("double"), value_of(df, y).cast("double")
     pts = df.where(xv.isNotNull() & yv.isNotNull()).select(xv.alias("x"), yv.alias("y"))
@@ -276,11 +276,12 @@ def ols_trend(df: DataFrame, x: str, y: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
-        F.corr("x", "y").alias("r"),
+        F.covar_pop("x", "y").alias("cxy"),
         F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
     )
     usable = (F.col("n") >= 2) & (F.col("vx") > 0)
-    r2 = F.nanvl(F.pow(F.col("r"), 2), F.lit(None).cast("double"))
+    r2 = F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy"))
     return fit.select(
         F.col("n").cast("bigint").alias("n"),
         F.when(usable, F.col("slope")).alias("slope"),

@@ -17,13 +17,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.dates import DATE_FORMATS, parse_with
 from tablescope.functions.kinds import ID_LIKE_PATTERNS
-from tablescope.operators.cleaning import standardize_names
 from tablescope.operators.profile import (
     CATEGORY_KEYWORDS,
     CATEGORY_MAX_DISTINCT,
@@ -38,7 +36,6 @@ from tablescope.sources.uploads import (
     NA_TOKENS,
     NUMBER_PATTERN,
     csv_records,
-    header_names,
     is_csv_name,
     workbook_cells,
 )
@@ -46,18 +43,6 @@ from tablescope.sources.uploads import (
 NUMERIC_KINDS = ["bigint", "double"]
 
 
-@F.pandas_udf("array<string>")
-def mangle_headers(names: pd.Series) -> pd.Series:
-    """Header names as read: blanks become `Unnamed: <i>`, repeats get `.1`, `.2`…"""
-    return names.map(lambda a: header_names(["" if x is None else x for x in a]))
-
-
-@F.pandas_udf("array<string>")
-def standard_headers(names: pd.Series) -> pd.Series:
-    """Standard names (trimmed, spaces to `_`, lower case), collisions suffixed `_2`, `_3`…"""
-    return names.map(lambda a: standardize_names(list(a)))
-
-
 def _missing(c: Column) -> Column:
     return c.isNull() | (c == "") | c.isin(*NA_TOKENS)
 
@@ -75,6 +60,7 @@ def csv_status(records: DataFrame) -> DataFrame:
     """Per CSV upload: `(file_id, status, problem, n_rows, n_columns, names)`."""
     per_file = records.groupBy("file_id").agg(
         F.max(F.when(F.col("record_no") == 0, F.col("fields"))).alias("names"),
+        F.max(F.when(F.col("record_no") == 0, F.col("std_names"))).alias("std_names"),
         F.count_if(F.col("record_no") >= 1).alias("n_rows"),
         F.max(F.when(F.col("record_no") >= 1, F.size("fields"))).alias("widest"),
         F.max("problem").alias("problem"),
@@ -91,6 +77,7 @@ def csv_status(records: DataFrame) -> DataFrame:
         F.when(problem.isNull(), F.col("n_rows")).cast("bigint").alias("n_rows"),
         F.when(problem.isNull(), n_columns).cast("int").alias("n_columns"),
         F.when(problem.isNull(), F.col("names")).alias("names"),
+        F.when(problem.isNull(), F.col("std_names")).alias("std_names"),
     )
 
 
@@ -102,19 +89,13 @@ def _workbook_text(number: Column) -> Column:
 
 
 def workbook_status(cells: DataFrame) -> DataFrame:
-    """Per workbook upload: `(file_id, status, problem, n_rows, n_columns, names)`."""
+    """Per workbook upload: `(file_id, status, problem, n_rows, n_columns, names, std_names)`."""
     has_value = F.col("text").isNotNull() | F.col("number").isNotNull() | F.col("ts").isNotNull()
-    header_text = F.coalesce(F.col("text"), _workbook_text(F.col("number")), F.col("ts").cast("string"))
     per_file = cells.groupBy("file_id").agg(
         F.max("problem").alias("problem"),
-        F.max(F.when((F.col("row_no") == 1) & has_value, F.col("col_no"))).alias("last_header_col"),
         F.max(F.when((F.col("row_no") >= 1) & has_value, F.col("row_no"))).alias("last_row"),
-        F.collect_list(F.when(F.col("row_no") == 1, F.struct("col_no", header_text.alias("name")))).alias("hdr"),
-    )
-    width = F.coalesce(F.col("last_header_col") + 1, F.lit(0))
-    slots = F.transform(
-        F.sequence(F.lit(0), width - 1),
-        lambda i: F.try_element_at(F.filter(F.col("hdr"), lambda h: h["col_no"] == i), F.lit(1))["name"],
+        F.max(F.when(F.col("row_no") == 0, F.col("names"))).alias("names"),
+        F.max(F.when(F.col("row_no") == 0, F.col("std_names"))).alias("std_names"),
     )
     ok = F.col("problem").isNull()
     return per_file.select(
@@ -122,11 +103,9 @@ def workbook_status(cells: DataFrame) -> DataFrame:
         F.when(ok, "ok").otherwise("unreadable").alias("status"),
         "problem",
         F.when(ok, F.greatest(F.coalesce(F.col("last_row"), F.lit(1)) - 1, F.lit(0))).cast("bigint").alias("n_rows"),
-        F.when(ok, width).cast("int").alias("n_columns"),
-        F.when(ok, slots).alias("slots"),
-    ).withColumn("names", mangle_headers(F.coalesce("slots", F.array().cast("array<string>")))).select(
-        "file_id", "status", "problem", "n_rows", "n_columns",
-        F.when(F.col("status") == "ok", F.col("names")).alias("names"),
+        F.when(ok, F.size("names")).cast("int").alias("n_columns"),
+        F.when(ok, F.col("names")).alias("names"),
+        F.when(ok, F.col("std_names")).alias("std_names"),
     )
 
 
@@ -146,9 +125,6 @@ def decode(uploads: DataFrame, keep: bool = True) -> Uploads:
         "file_id", "file_name", "uploaded_at",
         F.when(is_csv_name(F.col("file_name")), "csv").otherwise("excel").alias("reader"),
     ).join(status, "file_id", "left")
-    files = files.withColumn(
-        "std_names", standard_headers(F.coalesce("names", F.array().cast("array<string>")))
-    )
     if keep:
         files = materialize(files, "upload-files")
     ok = files.where(F.col("status") == "ok").select("file_id", "n_rows", "n_columns", "names")
