@@ -256,7 +256,9 @@ def clean_then_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_ROW_GROUPS_SQL = _sql("""
 SELECT row_id, order_id, count(*)::BIGINT AS copies FROM shop_orders
-GROUP BY ALL HAVING count(*) >= 2
+GROUP BY row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, city, state,
+         region, category, sub_category, product_name, sales, quantity, discount, profit, loaded_at
+HAVING count(*) >= 2
 """)
 
 
