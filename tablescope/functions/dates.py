@@ -90,13 +90,17 @@ def parse_with(c: Column | str, fmt: str) -> Column:
     return F.when(c.rlike(f.regex), built)
 
 
+# Any value that some candidate format could read has this shape: a leading
+# four-digit year, or a four-digit year at the end after a non-digit.
+_DATE_SHAPE = r"^[0-9]{4}[-/][0-9]|^[0-9A-Za-z][^\n]{2,24}[^0-9][0-9]{4}$"
+
+
 def date_candidate(c: Column) -> Column:
     """The value where it could be a date in some candidate format, else NULL.
 
-    Every candidate has a four-digit year and fits in 32 characters, so one
-    cheap test spares the per-format checks for names, codes and free text.
+    One cheap test spares the per-format checks for names, codes and free text.
     """
-    return F.when((F.length(c) >= 6) & (F.length(c) <= 32) & c.rlike("[0-9]{4}"), c)
+    return F.when((F.length(c) >= 6) & (F.length(c) <= 32) & c.rlike(_DATE_SHAPE), c)
 
 
 def choose_format(counts: list[int]) -> tuple[str | None, int]:

@@ -123,9 +123,11 @@ def date_format_counts(df: DataFrame, positions: list[int]) -> dict[int, list[in
     """Per text column (by position): how many values are dates in each candidate format.
 
     Only values that could be dates at all (`date_candidate`) are unpivoted
-    into `(position, value)` rows; each candidate format is then tested once
-    per such value and the counts are grouped by position. The generated code
-    stays the same size however many columns the table has.
+    into `(position, value)` rows and counted per distinct value (map-side
+    combined: a date column holds a few thousand days however many rows it
+    has). Each candidate format is then tested once per distinct value and the
+    counts are summed per position. The generated code stays the same size
+    however many columns the table has.
     """
     fields = df.schema.fields
     pairs = F.array(
@@ -134,9 +136,11 @@ def date_format_counts(df: DataFrame, positions: list[int]) -> dict[int, list[in
     counts = (
         df.select(F.inline(pairs))
         .where(F.col("value").isNotNull())
+        .groupBy("position", "value")
+        .agg(F.count(F.lit(1)).alias("k"))
         .groupBy("position")
-        .agg(*[F.count_if(parse_with(F.col("value"), fm.name).isNotNull()).alias(f"f{j}")
-               for j, fm in enumerate(DATE_FORMATS)])
+        .agg(*[F.coalesce(F.sum(F.when(parse_with(F.col("value"), fm.name).isNotNull(), F.col("k"))), F.lit(0))
+               .alias(f"f{j}") for j, fm in enumerate(DATE_FORMATS)])
     )
     return {r["position"]: [r[f"f{j}"] for j in range(len(DATE_FORMATS))] for r in counts.collect()}
 

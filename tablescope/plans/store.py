@@ -270,7 +270,8 @@ def duplicate_row_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality report of the raw export, also written as a headered CSV folder."""
-    report = quality.quality_report(store(spark, data_dir))
+    # One row: keep it on the driver so writing and returning it does not rescore the table.
+    report = spark.createDataFrame(quality.quality_report(store(spark, data_dir)).collect(), quality.REPORT_SCHEMA)
     write_csv_folder(report, f"{output_root(spark)}/quality_report_{TABLE}")
     return report
 
