@@ -46,13 +46,26 @@ def monthly_sum(df: DataFrame, date_column: str, measure: str, date_format: str
         F.col("month").isNotNull()
     )
     monthly = rows.groupBy("month").agg(F.sum("v").alias("total"))
+    return fill_months(monthly)
+
+
+def fill_months(monthly: DataFrame) -> DataFrame:
+    """`(month_end, total)` for every month between the first and last of `(month, total)` rows.
+
+    The month totals (one row per month, so a few hundred at most) are folded
+    into one map and the calendar is generated from it: the fact table is
+    scanned once and nothing is joined.
+    """
     sum_type = monthly.schema["total"].dataType
-    calendar = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    return calendar.join(monthly, "month", "left").select(
+    folded = monthly.agg(
+        F.min("month").alias("lo"),
+        F.max("month").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("by_month"),
+    ).where(F.col("lo").isNotNull())
+    calendar = folded.select("by_month", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return calendar.select(
         F.last_day("month").alias("month_end"),
-        F.coalesce(F.col("total"), _zero(sum_type)).alias("total"),
+        F.coalesce(F.try_element_at("by_month", F.col("month")), _zero(sum_type)).alias("total"),
     )
 
 

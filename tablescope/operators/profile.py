@@ -64,7 +64,7 @@ def columns_by_kind(df: DataFrame) -> DataFrame:
 
 def profile_columns(df: DataFrame, approx: bool = False) -> DataFrame:
     """The profile table. Exact distinct counts use one grouped pass; `approx` uses sketches."""
-    stats = scan_columns(df, approx_distinct=approx)
+    stats = scan_columns(df, approx_distinct=approx, exact_distinct=not approx)
     spark = df.sparkSession
     if approx:
         rows = [
@@ -72,14 +72,12 @@ def profile_columns(df: DataFrame, approx: bool = False) -> DataFrame:
             for c in stats.columns
         ]
         return spark.createDataFrame(rows, APPROX_PROFILE_SCHEMA)
-    distinct = distinct_counts(df).collect()
-    found = {r["position"]: r["n_distinct"] for r in distinct}
     rows = []
     for c in stats.columns:
         n_dates = c.n_dates if c.kind in ("text", "temporal") else 0
         fmt = c.date_format if n_dates > 0 else None
         rows.append(
-            (c.name, c.position, c.kind, c.id_like, stats.n_rows, c.n_present, found.get(c.position, 0),
+            (c.name, c.position, c.kind, c.id_like, stats.n_rows, c.n_present, c.n_distinct,
              c.variance if c.kind == "numeric" else None, fmt, n_dates)
         )
     return spark.createDataFrame(rows, PROFILE_SCHEMA)

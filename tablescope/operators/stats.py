@@ -77,13 +77,19 @@ def scan_columns(
     dates: bool = True,
     moments: bool = True,
     approx_distinct: bool = False,
+    exact_distinct: bool = False,
     lg_k: int = 14,
 ) -> TableStats:
-    """Per-column statistics of `df` (NaN read as NULL) from one aggregation."""
+    """Per-column statistics of `df` (NaN read as NULL): one aggregation, plus one grouped pass
+    over `(column, value)` pairs when dates or exact distinct counts are asked for."""
     df = nan_as_null(df)
     fields = df.schema.fields
     text = [i for i, f in enumerate(fields) if kind_of(f.dataType) == "text"]
-    found_dates = date_format_counts(df, text) if dates and text else {}
+    found_distinct: dict[int, int] = {}
+    if exact_distinct:
+        found_distinct, found_dates = value_counts(df, text if dates else [])
+    else:
+        found_dates = date_format_counts(df, text) if dates and text else {}
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     for i, f in enumerate(fields):
         c = col(f.name)
@@ -115,6 +121,8 @@ def scan_columns(
             s.date_format, s.n_dates = NATIVE_FORMAT, s.n_present
         if approx_distinct:
             s.n_distinct = float(row[f"a{i}"])
+        if exact_distinct:
+            s.n_distinct = found_distinct.get(i, 0)
         out.append(s)
     return TableStats(row["n"], out)
 
@@ -145,6 +153,42 @@ def date_format_counts(df: DataFrame, positions: list[int]) -> dict[int, list[in
     return {r["position"]: [r[f"f{j}"] for j in range(len(DATE_FORMATS))] for r in counts.collect()}
 
 
+def value_counts(df: DataFrame, date_positions: list[int]) -> tuple[dict[int, int], dict[int, list[int]]]:
+    """Exact distinct counts of every column and date-format counts of the given text columns.
+
+    One unpivot to `(position, value)`, one grouping per distinct pair
+    (map-side combined), then one small aggregation per position: the formats
+    are tested once per distinct value.
+    """
+    fields = df.schema.fields
+    dated = set(date_positions)
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("position"),
+                _distinct_key(f.name, f.dataType).alias("value"),
+                F.lit(i in dated).alias("dated"),
+            )
+            for i, f in enumerate(fields)
+        ]
+    )
+    grouped = (
+        df.select(F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .groupBy("position", "value", "dated")
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    candidate = date_candidate(F.when(F.col("dated"), F.col("value")))
+    per_position = grouped.groupBy("position").agg(
+        F.count(F.lit(1)).alias("n_distinct"),
+        *[F.coalesce(F.sum(F.when(parse_with(candidate, fm.name).isNotNull(), F.col("k"))), F.lit(0)).alias(f"f{j}")
+          for j, fm in enumerate(DATE_FORMATS)],
+    ).collect()
+    distinct = {r["position"]: r["n_distinct"] for r in per_position}
+    formats = {r["position"]: [r[f"f{j}"] for j in range(len(DATE_FORMATS))] for r in per_position if r["position"] in dated}
+    return distinct, formats
+
+
 def distinct_sketch(c: Column, lg_k: int = 14) -> Column:
     """Estimated distinct non-null values from a HyperLogLog sketch with 2^lg_k buckets.
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablescope.functions.dates import parse_with
 from tablescope.functions.kinds import col, is_float
+from tablescope.operators.charts import fill_months
 from tablescope.streaming.sinks import per_batch, read_batches, write_batch
 
 UPDATES_SCHEMA = "month date, total double"
@@ -51,9 +52,4 @@ def current_monthly_totals(spark: SparkSession, sink: str) -> DataFrame:
     """`(month_end, total)` from the latest update of each month, gap-free from first to last month."""
     updates = read_batches(spark, sink, UPDATES_SCHEMA)
     latest = updates.groupBy("month").agg(F.max_by("total", "batch_id").alias("total"))
-    calendar = latest.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    return calendar.join(latest, "month", "left").select(
-        F.last_day("month").alias("month_end"), F.coalesce("total", F.lit(0.0)).alias("total")
-    )
+    return fill_months(latest)
