@@ -224,14 +224,3 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         .groupBy("position")
         .agg(F.count(F.lit(1)).alias("n_distinct"))
     )
-
-
-def with_exact_distinct(df: DataFrame, stats: TableStats) -> TableStats:
-    found = {r["position"]: r["n_distinct"] for r in distinct_counts(df).collect()}
-    for c in stats.columns:
-        c.n_distinct = found.get(c.position, 0)
-    return stats
-
-
-def distinct_row_count(df: DataFrame) -> int:
-    return nan_as_null(df).dropDuplicates().count()

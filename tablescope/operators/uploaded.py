@@ -125,6 +125,9 @@ def decode(uploads: DataFrame, keep: bool = True) -> Uploads:
         "file_id", "file_name", "uploaded_at",
         F.when(is_csv_name(F.col("file_name")), "csv").otherwise("excel").alias("reader"),
     ).join(status, "file_id", "left")
+    if keep:
+        # One row per upload, read by every later step: write it once.
+        files = materialize(files, "upload-files")
     ok = files.where(F.col("status") == "ok").select("file_id", "n_rows", "n_columns", "names")
 
     csv_cells = (
