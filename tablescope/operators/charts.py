@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tablescope.functions.dates import parse_with
 from tablescope.functions.kinds import col, is_float, kind_of
+from tablescope.session import materialize
 
 
 def value_of(df: DataFrame, name: str) -> Column:
@@ -88,20 +89,44 @@ def group_aggregate(df: DataFrame, key: str, measure: str, how: str = "sum", out
 def value_shares(df: DataFrame, key: str) -> DataFrame:
     """Pie data: `(key, n, share, rank)`, most frequent first, ties to the smaller value.
 
-    The share and rank windows run over the grouped rows (one per distinct
-    value), never over the table.
+    The rank is a global rank over the grouped rows (`global_rank`), so no
+    single task ever holds all the distinct values.
     """
     counts = df.where(col(key).isNotNull()).groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
-    ranked = Window.orderBy(F.col("n").desc(), col(key).asc())
-    return counts.select(
+    ranked = global_rank(counts, [F.col("n").desc(), col(key).asc()], "rank")
+    total = ranked.agg(F.sum("n")).first()[0] or 0
+    return ranked.select(
         col(key),
         F.col("n").cast("bigint").alias("n"),
-        (F.col("n") / F.sum("n").over(everything)).alias("share"),
-        F.row_number().over(ranked).cast("int").alias("rank"),
+        F.try_divide(F.col("n"), F.lit(total)).cast("double").alias("share"),
+        F.col("rank").cast("int").alias("rank"),
     )
 
 
+def global_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """`df` with a 1-based position in `order`, computed without gathering rows into one task.
+
+    The rows are range-partitioned and sorted (a distributed sort), written
+    once to the shared folder so the layout is fixed, and numbered within
+    each partition; each partition's offset is the row count of the
+    partitions before it (one small number per partition).
+    """
+    laid_out = materialize(
+        df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn(
+            "_pos", F.monotonically_increasing_id()
+        ),
+        "ranked",
+    )
+    sizes = sorted((r["_part"], r["n"]) for r in laid_out.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for part, n in sizes:
+        offsets += [F.lit(part), F.lit(running)]
+        running += n
+    offset = F.element_at(F.create_map(*offsets), F.col("_part")) if offsets else F.lit(0)
+    within = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return laid_out.withColumn(name, offset + within + 1).drop("_part", "_pos")
+
+
 def top_groups(df: DataFrame, key: str, measure: str, k: int = 10) -> DataFrame:
     """`(rank, key, total)` of the k keys with the largest sum, ties to the smaller key.
 

@@ -83,3 +83,17 @@ def test_forecast_extends_the_trend(spark):
     rows = charts.linear_forecast(monthly, 3).orderBy("month_end").collect()
     assert [r["month_end"] for r in rows] == [dt.date(2020, 7, 31), dt.date(2020, 8, 31), dt.date(2020, 9, 30)]
     assert np.allclose([r["forecast"] for r in rows], [7.0, 8.0, 9.0])
+
+
+def test_global_rank_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(f"k{i % 997:04d}", i % 13) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(16)
+    counts = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    ranked = {r["k"]: r["rank"] for r in charts.global_rank(counts, [F.col("n").desc(), F.col("k").asc()], "rank").collect()}
+    tally = {}
+    for k, _ in rows:
+        tally[k] = tally.get(k, 0) + 1
+    expected = {k: i + 1 for i, (k, _) in enumerate(sorted(tally.items(), key=lambda kv: (-kv[1], kv[0])))}
+    assert ranked == expected
