@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tablescope.functions.dates import parse_with
 from tablescope.functions.kinds import col, is_float, kind_of
-from tablescope.session import materialize
+from tablescope.session import broadcast_if_small, materialize
 
 
 def value_of(df: DataFrame, name: str) -> Column:
@@ -237,44 +237,71 @@ def heatmap(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, key: str, measure: str) -> DataFrame:
+def box_stats(df: DataFrame, key: str, measure: str, buckets: int = 64) -> DataFrame:
     """Exact box-plot figures per non-null key with at least one value.
 
     `(key, n, q1, median, q3, lower, upper, n_outliers)`; quartiles interpolate
-    linearly between order statistics at position p·(n − 1). Values are first
-    counted per `(key, value)` (map-side combined), so a group is represented
-    by its distinct values; running counts over them locate the order
-    statistics, and whiskers and outliers come from the same window pass. No
-    group's raw values are ever buffered in memory, and the sort behind the
-    window spills to disk if a group is large.
+    linearly between order statistics at position p·(n − 1).
+
+    No group is ever sorted whole, however large: mergeable quantile sketches
+    first cut each group into `buckets` ranges of similar size; values are
+    counted per `(group, bucket, value)` (map-side combined); running counts
+    over the small per-bucket totals tell which buckets hold the six order
+    statistics needed; only those buckets are sorted. Whiskers and outliers
+    are plain aggregations against the group's fences.
     """
     v = value_of(df, measure).cast("double")
+    vals = df.where(col(key).isNotNull() & v.isNotNull()).select(col(key).alias("_g"), v.alias("_v"))
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = broadcast_if_small(vals.groupBy("_g").agg(F.percentile_approx("_v", probs, 10000).alias("_e")))
+    bucket = F.size(F.filter(F.col("_e"), lambda e: e < F.col("_v")))
     counted = (
-        df.where(col(key).isNotNull() & v.isNotNull())
-        .groupBy(col(key).alias("_g"), v.alias("_v"))
+        vals.join(edges, "_g")
+        .groupBy("_g", bucket.alias("_b"), "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    running = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("_g")
-    ranked = counted.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
-    ranked = ranked.withColumn("_start", F.col("_cum") - F.col("_c"))
+    counted = materialize(counted, "box-values")
+
+    per_bucket = counted.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+    earlier = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_before", F.coalesce(F.sum("_bc").over(earlier), F.lit(0))).withColumn(
+        "_n", F.sum("_bc").over(Window.partitionBy("_g"))
+    )
+    ranks = []
+    for p in (0.25, 0.5, 0.75):
+        pos = F.lit(p) * (F.col("_n") - 1).cast("double")
+        ranks += [F.floor(pos), F.ceil(pos)]
+    holds = F.lit(False)
+    for k in ranks:
+        holds = holds | ((F.col("_before") <= k) & (k < F.col("_before") + F.col("_bc")))
+    needed = broadcast_if_small(per_bucket.where(holds).select("_g", "_b", "_before", "_n"))
+
+    running = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = (
+        counted.join(needed, ["_g", "_b"])
+        .withColumn("_cum", F.col("_before") + F.sum("_c").over(running))
+        .withColumn("_start", F.col("_cum") - F.col("_c"))
+    )
 
     def order_stat(k: Column) -> Column:
-        return F.max(F.when((F.col("_start") <= k) & (k < F.col("_cum")), F.col("_v"))).over(whole)
+        return F.max(F.when((F.col("_start") <= k) & (k < F.col("_cum")), F.col("_v")))
 
-    quartiles = {}
+    picks = [F.first("_n").alias("n")]
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         pos = F.lit(p) * (F.col("_n") - 1).cast("double")
-        lo_k, hi_k = F.floor(pos), F.ceil(pos)
-        a, b = order_stat(lo_k), order_stat(hi_k)
-        quartiles[name] = a + (b - a) * (pos - lo_k)
-    for name, e in quartiles.items():
-        ranked = ranked.withColumn(name, e)
+        picks += [order_stat(F.floor(pos)).alias(f"{name}_a"), order_stat(F.ceil(pos)).alias(f"{name}_b"),
+                  F.first(pos - F.floor(pos)).alias(f"{name}_t")]
+    stats = inside.groupBy("_g").agg(*picks).select(
+        "_g", "n",
+        *[(F.col(f"{q}_a") + (F.col(f"{q}_b") - F.col(f"{q}_a")) * F.col(f"{q}_t")).alias(q)
+          for q in ("q1", "median", "q3")],
+    )
+    stats = broadcast_if_small(stats)
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - F.lit(1.5) * iqr
     hi_fence = F.col("q3") + F.lit(1.5) * iqr
-    return ranked.groupBy(F.col("_g").alias(key)).agg(
-        F.first("_n").cast("bigint").alias("n"),
+    return counted.join(stats, "_g").groupBy(F.col("_g").alias(key)).agg(
+        F.first("n").cast("bigint").alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),

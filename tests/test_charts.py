@@ -97,3 +97,20 @@ def test_global_rank_across_partitions(spark):
         tally[k] = tally.get(k, 0) + 1
     expected = {k: i + 1 for i, (k, _) in enumerate(sorted(tally.items(), key=lambda kv: (-kv[1], kv[0])))}
     assert ranked == expected
+
+
+def test_box_stats_hot_group_with_ties(spark):
+    rng = np.random.default_rng(11)
+    hot = np.round(rng.lognormal(3, 1, 30000), 0)
+    data = [("hot", float(x)) for x in hot] + [("tiny", 2.0), ("tiny", 4.0), ("one", 9.0)]
+    df = spark.createDataFrame(data, "g string, v double").repartition(8)
+    got = {r["g"]: r for r in charts.box_stats(df, "g", "v").collect()}
+    for g in ("hot", "tiny", "one"):
+        vals = np.array([v for k, v in data if k == g])
+        q1, med, q3 = np.percentile(vals, [25, 50, 75])
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        r = got[g]
+        assert r["n"] == len(vals)
+        assert np.allclose([r["q1"], r["median"], r["q3"]], [q1, med, q3])
+        assert r["lower"] == vals[vals >= lo].min() and r["upper"] == vals[vals <= hi].max()
+        assert r["n_outliers"] == int(((vals < lo) | (vals > hi)).sum())
