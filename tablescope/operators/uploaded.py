@@ -49,11 +49,16 @@ def _missing(c: Column) -> Column:
 
 @dataclass
 class Uploads:
-    """The decoded uploads: per-file status, per-column facts and present cells."""
+    """The decoded uploads: per-file status, per-column facts and present cells.
+
+    `typed` holds the cells with their column's kind once they have been
+    typed (see `typed_cells`).
+    """
 
     files: DataFrame
     columns: DataFrame
     cells: DataFrame
+    typed: DataFrame | None = None
 
 
 def csv_status(records: DataFrame) -> DataFrame:
@@ -181,11 +186,19 @@ def decode(uploads: DataFrame, keep: bool = True) -> Uploads:
         "file_id", "position", "name", kind.alias("kind"),
         F.coalesce(F.col("n_present"), F.lit(0)).cast("bigint").alias("n_present"), "n_rows",
     )
-    return Uploads(files, columns, cells)
+    u = Uploads(files, columns, cells)
+    if keep:
+        # Every report reads the typed cells several times: type them once.
+        u.typed = materialize(_typed(u), "upload-typed-cells")
+    return u
 
 
 def typed_cells(u: Uploads) -> DataFrame:
     """Cells with their column's kind; `value` is the comparable form (numbers as doubles)."""
+    return u.typed if u.typed is not None else _typed(u)
+
+
+def _typed(u: Uploads) -> DataFrame:
     kinds = u.columns.select("file_id", "position", "kind")
     cells = u.cells.join(kinds, ["file_id", "position"])
     number = F.col("cell").try_cast("double")
