@@ -137,7 +137,24 @@ def _text_modes(df: DataFrame, indexed: list[tuple[int, T.StructField]]) -> Data
     )
 
 
-def impute(df: DataFrame) -> DataFrame:
+def select_by_kind(df: DataFrame, kind: str, include_id_like: bool = True) -> DataFrame:
+    """Only the columns of one kind (`numeric`, `text`, `temporal`, `other`), optionally without id-like names."""
+    from tablescope.functions.kinds import columns_of_kind
+
+    return df.select(*[col(c) for c in columns_of_kind(df, kind, include_id_like)])
+
+
+def impute_mean(df: DataFrame) -> DataFrame:
+    """Fill numeric gaps with the column mean; other columns are left as they are."""
+    return impute(df, other=False)
+
+
+def impute_mode(df: DataFrame) -> DataFrame:
+    """Fill non-numeric gaps with the most frequent value (text falls back to `""`)."""
+    return impute(df, numeric=False)
+
+
+def impute(df: DataFrame, numeric: bool = True, other: bool = True) -> DataFrame:
     """Fill gaps: numeric with the mean, everything else with the mode.
 
     Integer columns that have gaps become double (a mean is fractional);
@@ -153,7 +170,10 @@ def impute(df: DataFrame) -> DataFrame:
         if kind_of(f.dataType) == "numeric":
             aggs.append(F.avg(col(f.name).cast("double")).alias(f"m{i}"))
     row = df.agg(*aggs).first().asDict()
-    others = [(i, f) for i, f in enumerate(fields) if kind_of(f.dataType) != "numeric" and row[f"p{i}"] < row["n"]]
+    others = [
+        (i, f) for i, f in enumerate(fields)
+        if other and kind_of(f.dataType) != "numeric" and row[f"p{i}"] < row["n"]
+    ]
     modes = {}
     if others:
         modes = {r["position"]: r["mode"] for r in _text_modes(df, others).collect()}
@@ -163,7 +183,7 @@ def impute(df: DataFrame) -> DataFrame:
         c = col(f.name)
         missing = row[f"p{i}"] < row["n"]
         kind = kind_of(f.dataType)
-        if not missing:
+        if not missing or (kind == "numeric" and not numeric) or (kind != "numeric" and not other):
             exprs.append(c.alias(f.name))
         elif kind == "numeric":
             mean = row[f"m{i}"]
