@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tablescope.functions.dates import parse_with
 from tablescope.functions.kinds import col, is_float, kind_of
-from tablescope.session import broadcast_if_small, materialize
+from tablescope.session import broadcast_if_small, materialize, small_side
 
 
 def value_of(df: DataFrame, name: str) -> Column:
@@ -253,7 +253,7 @@ def box_stats(df: DataFrame, key: str, measure: str, buckets: int = 64) -> DataF
     v = value_of(df, measure).cast("double")
     vals = df.where(col(key).isNotNull() & v.isNotNull()).select(col(key).alias("_g"), v.alias("_v"))
     probs = [i / buckets for i in range(1, buckets)]
-    edges = broadcast_if_small(vals.groupBy("_g").agg(F.percentile_approx("_v", probs, 10000).alias("_e")))
+    edges = small_side(vals.groupBy("_g").agg(F.percentile_approx("_v", probs, 10000).alias("_e")), "box-edges")
     bucket = F.size(F.filter(F.col("_e"), lambda e: e < F.col("_v")))
     counted = (
         vals.join(edges, "_g")
@@ -296,7 +296,7 @@ def box_stats(df: DataFrame, key: str, measure: str, buckets: int = 64) -> DataF
         *[(F.col(f"{q}_a") + (F.col(f"{q}_b") - F.col(f"{q}_a")) * F.col(f"{q}_t")).alias(q)
           for q in ("q1", "median", "q3")],
     )
-    stats = broadcast_if_small(stats)
+    stats = small_side(stats, "box-quartiles")
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - F.lit(1.5) * iqr
     hi_fence = F.col("q3") + F.lit(1.5) * iqr

@@ -76,3 +76,12 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """Broadcast hint only after counting the rows; larger inputs are left to a shuffle join."""
     n = df.count()
     return F.broadcast(df) if n <= limit else df
+
+
+def small_side(df: DataFrame, label: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Write a join side once, then broadcast it if its row count allows.
+
+    The count then reads the written copy instead of recomputing the side, and
+    the join reads the same rows the count saw.
+    """
+    return broadcast_if_small(materialize(df, label), limit)
