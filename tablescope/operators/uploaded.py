@@ -114,12 +114,18 @@ def workbook_status(cells: DataFrame) -> DataFrame:
     )
 
 
-def decode(uploads: DataFrame, keep: bool = True) -> Uploads:
-    """Decode every upload: statuses for all, columns and present cells for the readable ones.
+def decode(uploads: DataFrame, keep: bool = True, readers: tuple[str, ...] = ("csv", "excel")) -> Uploads:
+    """Decode uploads: statuses for all, columns and present cells for the readable ones.
 
-    With `keep`, the decoded records and cells are written once to the shared
-    folder, so the Python decoders run once however many jobs read them.
+    `readers` limits the work to CSV uploads, workbooks, or both. With `keep`,
+    the decoded records and cells are written once to the shared folder, so
+    the Python decoders run once however many jobs read them.
     """
+    is_csv = is_csv_name(F.col("file_name"))
+    if readers == ("csv",):
+        uploads = uploads.where(is_csv)
+    elif readers == ("excel",):
+        uploads = uploads.where(~is_csv)
     records = csv_records(uploads)
     wcells = workbook_cells(uploads)
     if keep:
