@@ -1,4 +1,4 @@
-"""Quality scores of the small reference tables the service keeps (states, bakery prices)."""
+"""Quality scores of the small lookup tables the service keeps (states, bakery prices)."""
 
 from __future__ import annotations
 

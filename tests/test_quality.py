@@ -24,7 +24,7 @@ def test_four_sigma_needs_eighteen_rows(spark):
 
 
 def test_states_like_table(spark):
-    # Invented state names and figures, shaped like a small reference table.
+    # Invented state names and figures, shaped like a small lookup table.
     rows = [(f"State {chr(65 + i)}", 10.0 + i, 70.0 + i / 2, 1000 + 37 * i) for i in range(21)]
     df = spark.createDataFrame(rows, "states string, latitude double, longitude double, population bigint")
     assert scores(df) == (100.0, 100.0, 75.0, 100.0, 93.8)
