@@ -147,6 +147,31 @@ def sales_cut_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.cut(store(spark, data_dir), "sales", 10)
 
 
+def _cut_sql(column: str) -> str:
+    """DuckDB: bin index 0-9 of `column` cut into ten right-closed equal-width bins, as a CTE body."""
+    return f"""
+      WITH v AS (SELECT NUM({column}::DOUBLE) AS v FROM shop_orders),
+      b0 AS (SELECT min(v) AS mn, max(v) AS mx FROM v),
+      b1 AS (SELECT CASE WHEN mn = mx THEN mn - (CASE WHEN mn = 0 THEN 0.001 ELSE 0.001 * abs(mn) END) ELSE mn END AS mn,
+                    CASE WHEN mn = mx THEN mx + (CASE WHEN mn = 0 THEN 0.001 ELSE 0.001 * abs(mn) END) ELSE mx END AS mx
+             FROM b0)
+      SELECT list_transform(range(11), lambda i: CASE WHEN i = 10 THEN mx WHEN i = 0 THEN mn - 0.001 * (mx - mn)
+                                                      ELSE mn + i * ((mx - mn) / 10) END) AS edges FROM b1"""
+
+
+SALES_QUANTITY_HEATMAP_SQL = _sql(f"""
+WITH xe AS ({_cut_sql("sales")}),
+ye AS ({_cut_sql("quantity")}),
+pts AS (SELECT NUM(sales) AS x, quantity::DOUBLE AS y FROM shop_orders
+        WHERE NUM(sales) IS NOT NULL AND quantity IS NOT NULL),
+c AS (SELECT len(list_filter(xe.edges[2:10], lambda e: e < x)) AS x_bin,
+             len(list_filter(ye.edges[2:10], lambda e: e < y)) AS y_bin, count(*) AS n
+      FROM pts, xe, ye GROUP BY 1, 2)
+SELECT gx.range::INT AS x_bin, gy.range::INT AS y_bin, coalesce(c.n, 0)::BIGINT AS n
+FROM range(10) gx CROSS JOIN range(10) gy LEFT JOIN c ON c.x_bin = gx.range AND c.y_bin = gy.range
+""")
+
+
 def sales_quantity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.heatmap(store(spark, data_dir), "sales", "quantity", 10)
 
@@ -212,6 +237,30 @@ def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_duplicate_rows(store(spark, data_dir))
 
 
+def _imputation_sql(columns: list[tuple[str, bool, bool]]) -> str:
+    """DuckDB: fill value per numeric (mean) and text (most frequent, ties to the smallest) column."""
+    select = ", ".join(f"NUM({n}) AS {n}" if is_float else n for n, is_float, _ in columns) + ", loaded_at"
+    parts = []
+    for n, _, numeric in columns:
+        if numeric:
+            parts.append(f"SELECT '{n}' AS \"column\", 'mean' AS method, avg({n})::DOUBLE AS mean_value, "
+                         f"NULL::VARCHAR AS mode_value, (count(*) - count({n}))::BIGINT AS n_filled FROM d")
+        else:
+            parts.append(f"SELECT '{n}', 'mode', NULL::DOUBLE, coalesce((SELECT v FROM (SELECT {n} AS v, count(*) AS k "
+                         f"FROM d WHERE {n} IS NOT NULL GROUP BY 1 ORDER BY k DESC, v LIMIT 1)), ''), "
+                         f"(count(*) - count({n}))::BIGINT FROM d")
+    return f"WITH d AS (SELECT DISTINCT {select} FROM shop_orders)\n" + "\nUNION ALL ".join(parts)
+
+
+IMPUTATION_VALUES_SQL = _sql(_imputation_sql([
+    ("row_id", False, True), ("order_id", False, False), ("order_date", False, False), ("ship_date", False, False),
+    ("ship_mode", False, False), ("customer_id", False, False), ("customer_name", False, False),
+    ("segment", False, False), ("city", False, False), ("state", False, False), ("region", False, False),
+    ("category", False, False), ("sub_category", False, False), ("product_name", False, False),
+    ("sales", True, True), ("quantity", False, True), ("discount", True, True), ("profit", True, True),
+]))
+
+
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = cleaning.drop_duplicate_rows(nan_as_null(store(spark, data_dir)))
     return cleaning.fill_values(distinct)
