@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablescope.operators import charts, cleaning, profile, quality
 from tablescope.operators.questions import answer
 from tablescope.operators.stats import scan_columns
+from tablescope.plans.sql_forms import quality_report_sql, sql
 from tablescope.sources.tables import read_table
 
 TABLE = "staff_records"
@@ -59,6 +60,12 @@ def department_salary_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.box_stats(staff(spark, data_dir), "department", "salary")
 
 
+STAFF_QUALITY_SCORES_SQL = sql(quality_report_sql([
+    ("s_no", "numeric"), ("employee_name", "text"), ("building", "text"),
+    ("employee_code", "text"), ("department", "text"), ("status", "text"), ("hire_date", "text"), ("salary", "numeric"),
+], TABLE))
+
+
 def staff_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(staff(spark, data_dir))
 

@@ -8,8 +8,6 @@ views named like the tables); the test suite runs both and compares.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from tablescope.functions.dates import ISO_FORMAT, parse_with
 from tablescope.functions.kinds import col, nan_as_null
 from tablescope.operators import charts, cleaning, profile, quality
 from tablescope.operators.stats import scan_columns
+from tablescope.plans.sql_forms import quality_report_sql, sql as _sql
 from tablescope.session import output_root
 from tablescope.sources.sinks import write_csv_folder
 from tablescope.sources.tables import read_table
@@ -24,14 +23,6 @@ from tablescope.sources.tables import read_table
 TABLE = "shop_orders"
 
 
-def _sql(text: str) -> str:
-    """Expand `NUM(x)`, a NaN-safe numeric read, in DuckDB SQL.
-
-    DuckDB's `isnan` misses some NaN bit patterns, so the text form is tested.
-    """
-    return re.sub(r"NUM\(([^()]*)\)", r"(CASE WHEN lower((\1)::VARCHAR) LIKE '%nan%' THEN NULL ELSE \1 END)", text)
-
-
 def store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
@@ -317,6 +308,15 @@ def duplicate_row_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 
+QUALITY_SCORES_SQL = _sql(quality_report_sql([
+    ("row_id", "numeric"), ("order_id", "text"), ("order_date", "text"), ("ship_date", "text"),
+    ("ship_mode", "text"), ("customer_id", "text"), ("customer_name", "text"), ("segment", "text"),
+    ("city", "text"), ("state", "text"), ("region", "text"), ("category", "text"), ("sub_category", "text"),
+    ("product_name", "text"), ("sales", "float"), ("quantity", "numeric"), ("discount", "float"),
+    ("profit", "float"), ("loaded_at", "temporal"),
+], TABLE))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality report of the raw export, also written as a headered CSV folder."""
     # One row: keep it on the driver so writing and returning it does not rescore the table.
