@@ -85,3 +85,49 @@ SELECT round_even(completeness, 1) AS completeness, round_even(uniqueness, 1) AS
        round_even(0.35 * completeness + 0.15 * uniqueness + 0.25 * consistency + 0.25 * validity, 1) AS overall
 FROM s
 """
+
+
+# Names of the ten candidate formats, in the order of the shapes above.
+_SQL_FORMAT_NAMES = [
+    "yyyy-MM-dd", "yyyy/M/d", "M/d/yyyy", "d/M/yyyy", "M-d-yyyy", "d-M-yyyy", "d-MMM-yyyy", "d MMM yyyy",
+    "MMM d, yyyy", "MMMM d, yyyy",
+]
+_ID_PARTS = ["id", "row", "index", "sr", "serial", "no"]
+
+
+def column_profile_sql(columns: list[tuple[str, str]], table: str) -> str:
+    """DuckDB: one row per column with its profile and per-column quality figures.
+
+    Columns: name, position, kind, id_like, n_rows, n_present, n_distinct,
+    variance, date_format, n_dates, completeness, consistency, validity.
+    """
+    names = "[" + ", ".join(f"'{n}'" for n in _SQL_FORMAT_NAMES) + "]"
+    rows = []
+    for i, (n, k) in enumerate(columns):
+        kind = {"float": "numeric"}.get(k, k)
+        id_like = "true" if any(p in n.lower() for p in _ID_PARTS) else "false"
+        if k == "text":
+            counts = "[" + ", ".join(f"count_if({_sql_is_date(n, sh)})" for sh in _SQL_DATE_SHAPES) + "]"
+            dates = f"list_max({counts})"
+            fmt = f"CASE WHEN {dates} > 0 THEN {names}[list_position({counts}, {dates})] END"
+        elif k == "temporal":
+            dates, fmt = f"count({n})", "'native'"
+        else:
+            dates, fmt = "0", "NULL"
+        numeric = k in ("numeric", "float")
+        variance = f"var_samp({n}::DOUBLE)" if numeric else "NULL::DOUBLE"
+        validity = (
+            f"CASE WHEN count({n}) < 2 OR coalesce(stddev_samp({n}::DOUBLE), 0) = 0 OR min({n}) = max({n}) THEN 100.0 "
+            f"ELSE 100.0 * count_if({n}::DOUBLE BETWEEN (SELECT avg({n}::DOUBLE) - 4 * stddev_samp({n}::DOUBLE) FROM t) "
+            f"AND (SELECT avg({n}::DOUBLE) + 4 * stddev_samp({n}::DOUBLE) FROM t)) / count({n}) END"
+            if numeric else "NULL::DOUBLE"
+        )
+        consistency = "100.0" if k != "text" else f"100.0 * {dates} / count(*)"
+        rows.append(
+            f"SELECT '{n}' AS name, {i} AS position, '{kind}' AS kind, {id_like} AS id_like, count(*)::BIGINT AS n_rows, "
+            f"count({n})::BIGINT AS n_present, count(DISTINCT {n})::BIGINT AS n_distinct, {variance} AS variance, "
+            f"{fmt} AS date_format, ({dates})::BIGINT AS n_dates, 100.0 * count({n}) / count(*) AS completeness, "
+            f"{consistency} AS consistency, {validity} AS validity FROM t"
+        )
+    select = ", ".join(f"NUM({n}) AS {n}" if k == "float" else n for n, k in columns)
+    return f"WITH t AS (SELECT {select} FROM {table})\n" + "\nUNION ALL ".join(rows)

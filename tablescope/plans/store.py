@@ -15,7 +15,7 @@ from tablescope.functions.dates import ISO_FORMAT, parse_with
 from tablescope.functions.kinds import col, nan_as_null
 from tablescope.operators import charts, cleaning, profile, quality
 from tablescope.operators.stats import scan_columns
-from tablescope.plans.sql_forms import quality_report_sql, sql as _sql
+from tablescope.plans.sql_forms import column_profile_sql, quality_report_sql, sql as _sql
 from tablescope.session import output_root
 from tablescope.sources.sinks import write_csv_folder
 from tablescope.sources.tables import read_table
@@ -308,6 +308,26 @@ def duplicate_row_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 
+_STORE_KINDS = [
+    ("row_id", "numeric"), ("order_id", "text"), ("order_date", "text"), ("ship_date", "text"),
+    ("ship_mode", "text"), ("customer_id", "text"), ("customer_name", "text"), ("segment", "text"),
+    ("city", "text"), ("state", "text"), ("region", "text"), ("category", "text"), ("sub_category", "text"),
+    ("product_name", "text"), ("sales", "float"), ("quantity", "numeric"), ("discount", "float"),
+    ("profit", "float"), ("loaded_at", "temporal"),
+]
+_STORE_PROFILE = column_profile_sql(_STORE_KINDS, TABLE)
+
+PROFILE_COLUMNS_SQL = _sql(f"""
+SELECT name, position::INT, kind, id_like, n_rows, n_present, n_distinct, variance, date_format, n_dates
+FROM ({_STORE_PROFILE})""")
+
+DATE_COLUMNS_SQL = _sql(f"""
+SELECT name, position::INT, date_format AS format, n_dates FROM ({_STORE_PROFILE})
+WHERE n_dates > 0.3 * n_rows AND n_dates > 0""")
+
+COLUMN_QUALITY_SQL = _sql(f"""
+SELECT name AS "column", n_present, completeness, consistency, validity FROM ({_STORE_PROFILE})""")
+
 QUALITY_SCORES_SQL = _sql(quality_report_sql([
     ("row_id", "numeric"), ("order_id", "text"), ("order_date", "text"), ("ship_date", "text"),
     ("ship_mode", "text"), ("customer_id", "text"), ("customer_name", "text"), ("segment", "text"),
