@@ -6,9 +6,9 @@ dates, compute the data behind eight chart types, read uploaded CSV files and
 workbooks, and answer plain-English questions such as "march sales" or
 "compare 2019 vs 2020 sales" for a whole table of questions at once.
 
-The few Python functions that run on executors (upload decoders and small
-pandas UDFs) are shipped with the job by value, so executors need PySpark
-but not this package; installing it on the cluster works as well.
+The only Python that runs on executors is the upload decoders (CSV
+tokenizer, XLSX reader); they are shipped with the job by value, so executors
+need PySpark but not this package. Installing it on the cluster works as well.
 """
 
 import sys
