@@ -245,7 +245,8 @@ def box_stats(df: DataFrame, key: str, measure: str, buckets: int = 64) -> DataF
 
     No group is ever sorted whole, however large: mergeable quantile sketches
     first cut each group into `buckets` ranges of similar size; values are
-    counted per `(group, bucket, value)` (map-side combined); running counts
+    counted per `(group, value)` (map-side combined) and each distinct value
+    is placed in its bucket; running counts
     over the small per-bucket totals tell which buckets hold the six order
     statistics needed; only those buckets are sorted. Whiskers and outliers
     are plain aggregations against the group's fences.
@@ -256,9 +257,10 @@ def box_stats(df: DataFrame, key: str, measure: str, buckets: int = 64) -> DataF
     edges = small_side(vals.groupBy("_g").agg(F.percentile_approx("_v", probs, 10000).alias("_e")), "box-edges")
     bucket = F.size(F.filter(F.col("_e"), lambda e: e < F.col("_v")))
     counted = (
-        vals.join(edges, "_g")
-        .groupBy("_g", bucket.alias("_b"), "_v")
+        vals.groupBy("_g", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
+        .join(edges, "_g")
+        .select("_g", bucket.alias("_b"), "_v", "_c")
     )
     counted = materialize(counted, "box-values")
 
