@@ -131,3 +131,22 @@ def column_profile_sql(columns: list[tuple[str, str]], table: str) -> str:
         )
     select = ", ".join(f"NUM({n}) AS {n}" if k == "float" else n for n, k in columns)
     return f"WITH t AS (SELECT {select} FROM {table})\n" + "\nUNION ALL ".join(rows)
+
+
+def clean_sql(columns: list[tuple[str, str]], table: str) -> str:
+    """DuckDB: the cleaned table. Kinds: `keep` (no gaps, kept as is), `mean` (integer with gaps: double,
+    mean-filled), `float` (NaN read as missing, mean-filled), `text` (most frequent value, ties to the
+    smallest, else '')."""
+    select = ", ".join(f"NUM({n}) AS {n}" if k == "float" else n for n, k in columns)
+    out = []
+    for n, k in columns:
+        if k in ("mean", "float"):
+            out.append(f"coalesce({n}::DOUBLE, (SELECT avg({n}::DOUBLE) FROM d)) AS {n}")
+        elif k == "text":
+            out.append(
+                f"coalesce({n}, (SELECT coalesce((SELECT v FROM (SELECT {n} AS v, count(*) AS k FROM d "
+                f"WHERE {n} IS NOT NULL GROUP BY 1 ORDER BY k DESC, v LIMIT 1)), ''))) AS {n}"
+            )
+        else:
+            out.append(n)
+    return f"WITH d AS (SELECT DISTINCT {select} FROM {table})\nSELECT {', '.join(out)} FROM d"

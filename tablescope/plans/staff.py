@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablescope.operators import charts, cleaning, profile, quality
 from tablescope.operators.questions import answer
 from tablescope.operators.stats import scan_columns
-from tablescope.plans.sql_forms import quality_report_sql, sql
+from tablescope.plans.sql_forms import clean_sql, quality_report_sql, sql
 from tablescope.sources.tables import read_table
 
 TABLE = "staff_records"
@@ -22,6 +22,12 @@ def staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
+CLEAN_STAFF_RECORDS_SQL = sql(clean_sql([
+    ("s_no", "keep"), ("employee_name", "text"), ("building", "text"), ("employee_code", "text"),
+    ("department", "text"), ("status", "text"), ("hire_date", "text"), ("salary", "mean"),
+], TABLE))
+
+
 def clean_staff_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(staff(spark, data_dir))
 

@@ -15,7 +15,7 @@ from tablescope.functions.dates import ISO_FORMAT, parse_with
 from tablescope.functions.kinds import col, nan_as_null
 from tablescope.operators import charts, cleaning, profile, quality
 from tablescope.operators.stats import scan_columns
-from tablescope.plans.sql_forms import column_profile_sql, quality_report_sql, sql as _sql
+from tablescope.plans.sql_forms import clean_sql, column_profile_sql, quality_report_sql, sql as _sql
 from tablescope.session import output_root
 from tablescope.sources.sinks import write_csv_folder
 from tablescope.sources.tables import read_table
@@ -257,6 +257,29 @@ def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fill_values(distinct)
 
 
+_STORE_CLEAN = clean_sql([
+    ("row_id", "keep"), ("order_id", "text"), ("order_date", "text"), ("ship_date", "text"), ("ship_mode", "text"),
+    ("customer_id", "text"), ("customer_name", "text"), ("segment", "text"), ("city", "text"), ("state", "text"),
+    ("region", "text"), ("category", "text"), ("sub_category", "text"), ("product_name", "text"),
+    ("sales", "float"), ("quantity", "mean"), ("discount", "float"), ("profit", "float"), ("loaded_at", "keep"),
+], TABLE)
+
+CLEAN_ORDERS_SQL = _sql(_STORE_CLEAN)
+
+CLEAN_THEN_MONTHLY_SALES_SQL = _sql(r"""
+WITH cleaned AS (""" + _STORE_CLEAN + r"""),
+p AS (
+  SELECT CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?')
+              THEN try_cast(order_date AS TIMESTAMP) END AS ts, sales AS v
+  FROM cleaned),
+m AS (SELECT date_trunc('month', ts)::DATE AS month, sum(v) AS total FROM p WHERE ts IS NOT NULL GROUP BY 1),
+cal AS (SELECT unnest(generate_series((SELECT min(month) FROM m)::TIMESTAMP, (SELECT max(month) FROM m)::TIMESTAMP,
+                                      INTERVAL 1 MONTH))::DATE AS month)
+SELECT last_day(cal.month) AS month_end, coalesce(m.total, 0)::DOUBLE AS total
+FROM cal LEFT JOIN m USING (month)
+""")
+
+
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned store table, also published as a headered CSV folder."""
     cleaned = cleaning.clean(store(spark, data_dir))
