@@ -182,6 +182,15 @@ def sales_quantity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.ols_trend(store(spark, data_dir), "sales", "quantity")
 
 
+SALES_QUANTITY_FITTED_POINTS_SQL = _sql("""
+WITH p AS (SELECT row_id, NUM(sales) AS x, quantity AS y FROM shop_orders
+           WHERE NUM(sales) IS NOT NULL AND quantity IS NOT NULL),
+f AS (SELECT CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y::DOUBLE, x) END AS b,
+             CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y::DOUBLE, x) END AS a FROM p)
+SELECT row_id, x, y, a + b * x AS fitted FROM p, f
+""")
+
+
 def sales_quantity_fitted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.fitted_points(store(spark, data_dir), "sales", "quantity", ["row_id"])
 
