@@ -8,6 +8,7 @@ questions have no date column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablescope.operators import charts, cleaning, profile, quality
 from tablescope.operators.questions import answer
@@ -95,6 +96,15 @@ def staff_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored questions answered against the employee list (no date column, measure `salary`)."""
+    """Stored questions answered against the employee list (no date column, measure `salary`).
+
+    Only answered questions (status `total`) carry the matched value and the total.
+    """
     answers = answer(read_table(spark, data_dir, "questions"), staff(spark, data_dir))
-    return answers.select("question_id", "status", "matched_column", "matched_value", "total")
+    answered = F.col("status") == "total"
+    return answers.select(
+        "question_id", "status",
+        F.when(answered, F.col("matched_column")).alias("matched_column"),
+        F.when(answered, F.col("matched_value")).alias("matched_value"),
+        "total",
+    )
