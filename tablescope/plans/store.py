@@ -311,6 +311,18 @@ def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("row_id", ts.alias("order_ts")).where(F.col("order_ts").isNotNull())
 
 
+COLUMNS_BY_KIND_SQL = """
+SELECT column_name AS name, (ordinal_position - 1)::INT AS position,
+       CASE WHEN data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')
+                 OR data_type LIKE 'DECIMAL%' THEN 'numeric'
+            WHEN data_type = 'VARCHAR' THEN 'text'
+            WHEN data_type LIKE 'TIMESTAMP%' OR data_type = 'DATE' THEN 'temporal'
+            ELSE 'other' END AS kind,
+       regexp_matches(lower(column_name), 'id|row|index|sr|serial|no') AS id_like
+FROM information_schema.columns WHERE table_name = 'shop_orders'
+"""
+
+
 def columns_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.columns_by_kind(store(spark, data_dir))
 
