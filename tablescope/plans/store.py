@@ -512,6 +512,19 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.roles_table(df, roles)
 
 
+QUESTION_COLUMNS_SQL = _sql(f"""
+WITH p AS ({_STORE_PROFILE})
+SELECT (SELECT name FROM p WHERE kind IN ('text', 'temporal') AND n_present > 0 AND n_dates = n_present
+        ORDER BY position LIMIT 1) AS date_column,
+       coalesce(
+         (SELECT name FROM p WHERE kind = 'numeric' AND NOT id_like
+                                AND regexp_matches(lower(name), 'sale|revenue|amount|price|profit')
+          ORDER BY position LIMIT 1),
+         (SELECT name FROM p WHERE kind = 'numeric' AND NOT id_like ORDER BY position LIMIT 1),
+         (SELECT name FROM p WHERE kind = 'numeric' ORDER BY position LIMIT 1)) AS measure_column
+""")
+
+
 def question_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     df = store(spark, data_dir)
     date, measure = profile.question_columns(scan_columns(df, moments=False))
