@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,33 +20,31 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "tablescope", **conf: str) -> SparkSession:
-    """A session with adaptive execution on; extra settings override the defaults."""
+def build_session(
+    master: str | None = None, app_name: str = "tablescope", shared_folder: str | None = None, **conf: str
+) -> SparkSession:
+    """A session with adaptive execution on; extra settings override the defaults.
+
+    `shared_folder` is where jobs write intermediate tables: any folder in local
+    mode, one that every executor reaches on a cluster. It may be left out where
+    the site's configuration sets `spark.checkpoint.dir`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shared_folder:
+        conf = {"spark.checkpoint.dir": shared_folder, **conf}
     for k, v in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by `spark.checkpoint.dir`.
-
-    On a cluster this must be configured (a folder every executor can reach).
-    Only a local-mode session without the setting gets a fresh temporary
-    folder, which is then registered as its checkpoint folder.
-    """
+    """The folder that all executors share: `spark.checkpoint.dir`, set when the session is built."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if path:
-        return path.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="tablescope-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not path:
+        raise RuntimeError("build the session with spark.checkpoint.dir set to a folder shared by all executors")
+    return path.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -59,17 +56,38 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("tablescope.output.dir", None) or work_path(spark, "output")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write an intermediate result once to the shared folder and read it back.
+class Scratch:
+    """Intermediate tables of one job, in a new folder under the shared one.
 
-    Later passes then scan columnar files (with pruning) instead of recomputing
-    a shuffle, and the lineage is cut, so a lost executor does not force the
-    upstream stages to rerun.
+    A table written once is read back as columnar files, so later passes prune
+    columns instead of recomputing a shuffle, and a lost executor does not make
+    the upstream stages run again. `drop` removes tables that nothing reads any
+    more; what is left goes when the application ends.
     """
-    spark = df.sparkSession
-    path = work_path(spark, "stage", f"{label}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = work_path(spark, "stage", f"{label}-{uuid.uuid4().hex}")
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self._fs.delete(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}"), True)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result once to the shared folder and read it back (see `Scratch`)."""
+    return Scratch(df.sparkSession, label).keep(df, "rows")
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
