@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.words import mix, word_hashes
+from tablescope.llm.words import by_slices, mix, word_hashes
 
 SAMPLES = 64
 TERMS_AT_ONCE = 1 << 15
@@ -82,7 +82,7 @@ def fingerprint(text: str | Column, samples: int = SAMPLES) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([row.tobytes().hex() for row in signatures(texts, samples)], pa.string())
+            yield by_slices(lambda part: pa.array([row.tobytes().hex() for row in signatures(part, samples)], pa.string()), texts)
 
     return F.arrow_udf(run, "string")(text)
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.words import text_bytes
+from tablescope.llm.words import by_slices, text_bytes
 
 WINDOW = 64
 UNITS = 8
@@ -213,7 +213,7 @@ def language(network: Network, text: str | Column) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield predict(network, texts)
+            yield by_slices(lambda part: predict(network, part), texts)
 
     return F.arrow_udf(run, RESULT)(text)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.words import PUNCTUATION, located_words, mix, shingle_hashes, text_bytes
+from tablescope.llm.words import PUNCTUATION, by_slices, located_words, mix, shingle_hashes, text_bytes
 
 WIDTH = 5
 BANDS, ROWS = 10, 2
@@ -143,7 +143,7 @@ def license_notices(text: str | Column, templates: list[tuple[str, str]] | None
         kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("containment", pa.float64())]))
         scanner = Scanner(templates)
         for texts in batches:
-            yield pa.array(scanner.scan(texts), kind)
+            yield by_slices(lambda part: pa.array(scanner.scan(part), kind), texts)
 
     return F.arrow_udf(run, MATCHES)(text)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 PIECES = "array<struct<piece int, start bigint, length bigint, ids binary>>"
 #: Words whose ids a worker remembers, twice over (see `WordTokenizer`).
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
+TEXTS_AT_ONCE = 500
 
 _PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
 
@@ -109,14 +111,14 @@ def pieces(text: str | Column, tokenizer_file: str, end_id: int, longest: int) -
         last = np.array([end_id], dtype=np.uint32)
         kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
         for texts in batches:
-            found = []
-            for at in range(0, len(texts), 500):
-                ids, starts = tokenizer.encode(texts.slice(at, 500))
-                for a, b in zip(starts[:-1], starts[1:], strict=True):
-                    found.append(cut(np.concatenate([ids[a:b], last]), longest))
-            yield pa.array(found, kind)
-
-    return F.arrow_udf(run, PIECES)(text)
+            found = [pa.array([], kind)]
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                ids, starts = tokenizer.encode(texts.slice(at, TEXTS_AT_ONCE))
+                found.append(pa.array([cut(np.concatenate([ids[a:b], last]), longest) for a, b in itertools.pairwise(starts)], kind))
+            yield pa.concat_arrays(found)
+
+    # Unfolding the pieces would otherwise make Spark tokenize twice, first to drop texts without any.
+    return F.arrow_udf(run, PIECES).asNondeterministic()(text)
 
 
 def tokenized_pieces(

@@ -7,12 +7,14 @@ megabytes of text at a time, however long a single text is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+TEXTS_AT_ONCE = 500
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.zeros(256, dtype=bool)
@@ -39,6 +41,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def by_slices(run: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """`run` over a few hundred texts at a time, which bounds what a worker needs besides the batch itself."""
+    return pa.concat_arrays([run(texts.slice(at, TEXTS_AT_ONCE)) for at in range(0, max(1, len(texts)), TEXTS_AT_ONCE)])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts on end, and where each text starts (one more entry marks the end)."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -130,7 +137,8 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Per text, its distinct shingle hashes in ascending order."""
-    words, starts = word_hashes(texts)
-    for a, b in zip(starts[:-1], starts[1:], strict=True):
-        found = np.sort(shingle_hashes(words[a:b], width))
-        yield found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
+    for first in range(0, len(texts), TEXTS_AT_ONCE):
+        words, starts = word_hashes(texts.slice(first, TEXTS_AT_ONCE))
+        for a, b in itertools.pairwise(starts):
+            found = np.sort(shingle_hashes(words[a:b], width))
+            yield found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
