@@ -105,7 +105,7 @@ def scan_columns(
                 F.max(d).alias(f"hi{i}"),
             ]
         if approx_distinct:
-            aggs.append(distinct_sketch(_distinct_key(f.name, f.dataType), lg_k).alias(f"a{i}"))
+            aggs.append(distinct_sketch(_distinct_key(f.name, f.dataType), lg_k, f.dataType.typeName() == "string").alias(f"a{i}"))
     row = df.agg(*aggs).first().asDict()
     out = []
     for i, f in enumerate(fields):
@@ -189,7 +189,7 @@ def value_counts(df: DataFrame, date_positions: list[int]) -> tuple[dict[int, in
     return distinct, formats
 
 
-def distinct_sketch(c: Column, lg_k: int = 14) -> Column:
+def distinct_sketch(c: Column, lg_k: int = 14, text: bool = False) -> Column:
     """Estimated distinct non-null values from a HyperLogLog sketch with 2^lg_k buckets.
 
     The sketch is one compact binary buffer per column, merged across
@@ -197,7 +197,9 @@ def distinct_sketch(c: Column, lg_k: int = 14) -> Column:
     (0.8% at the default). Spark's `approx_count_distinct` at a comparable
     precision keeps its registers as thousands of aggregation-buffer fields,
     which is many times slower when several columns are sketched at once.
+    Sketches ignore empty text, so `text` columns get a first character.
     """
+    c = F.concat(F.lit("="), c) if text else c
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 

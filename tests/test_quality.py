@@ -1,4 +1,5 @@
 from tablescope.operators.quality import column_quality, quality_advice, quality_report, sigma_bands, table_kpis
+from tablescope.operators.stats import distinct_sketch
 
 
 def scores(df):
@@ -54,3 +55,9 @@ def test_kpis_exact_and_approximate(spark):
     assert (exact["n_rows"], exact["n_columns"], exact["distinct_total"]) == (100, 3, 7 + 3 + 1)
     approx = table_kpis(df, approx=True).first()
     assert abs(approx["distinct_total"] - 11) <= 0.55
+
+
+def test_approximate_counts_see_empty_text(spark):
+    df = spark.createDataFrame([("", 1), ("a", 1), ("b", 2), (None, None)], "t string, n int")
+    sketches = df.select(distinct_sketch(df.t, text=True).alias("t"), distinct_sketch(df.n).alias("n")).first()
+    assert (round(sketches.t), round(sketches.n)) == (3, 2)

@@ -7,6 +7,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tablescope.operators import uploaded
+from tablescope.sources.uploads import csv_records, workbook_cells
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -104,3 +105,18 @@ def test_per_file_reports_and_cleaned_lines(spark):
     assert len(lines) == 4
     recs = {r["file_id"]: r for r in uploaded.chart_recommendations(u).where(F.col("chart") == "histogram").collect()}
     assert recs[1]["main_measure"] == "amount"
+
+
+def test_cells_may_be_long(spark):
+    content = ("name,note\nx," + "long " * 40_000 + "\n").encode()
+    rows = csv_records(spark.createDataFrame([(1, "a.csv", bytearray(content))], "file_id long, file_name string, content binary")).collect()
+    assert sorted(r[1] for r in rows) == [0, 1]
+
+
+def test_dates_after_2262_are_read(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook_bytes())) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b"44000", b"2958465"))
+    cells = workbook_cells(spark.createDataFrame([(1, "a.xlsx", bytearray(buf.getvalue()))], "file_id long, file_name string, content binary")).collect()
+    assert dt.date(9999, 12, 31) in {r.ts.date() for r in cells if r.ts}
