@@ -86,9 +86,10 @@ def csv_status(records: DataFrame) -> DataFrame:
     )
 
 
-def _workbook_text(number: Column) -> Column:
+def workbook_text(number: Column) -> Column:
+    """A workbook's number as text, whole ones without a decimal point."""
     whole = number == F.floor(number)
-    return F.when(whole & (F.abs(number) < 1e15), number.cast("bigint").cast("string")).otherwise(
+    return F.when(whole & (F.abs(number) < 2.0**63), number.cast("bigint").cast("string")).otherwise(
         number.cast("string")
     )
 
@@ -161,7 +162,7 @@ def decode(uploads: DataFrame, keep: bool = True, readers: tuple[str, ...] = ("c
             (F.col("row_no") - 1).alias("row_no"),
             F.col("col_no").alias("position"),
             F.coalesce(
-                F.col("text"), _workbook_text(F.col("number")),
+                F.col("text"), workbook_text(F.col("number")),
                 F.date_format("ts", "yyyy-MM-dd HH:mm:ss"),
             ).alias("cell"),
             F.col("ts").isNotNull().alias("is_ts"),
@@ -200,7 +201,7 @@ def decode(uploads: DataFrame, keep: bool = True, readers: tuple[str, ...] = ("c
 
 
 def typed_cells(u: Uploads) -> DataFrame:
-    """Cells with their column's kind; `value` is the comparable form (numbers as doubles)."""
+    """Cells with their column's kind; `value` is the comparable form (integers keep all digits, other numbers are doubles)."""
     return u.typed if u.typed is not None else _typed(u)
 
 
@@ -208,7 +209,8 @@ def _typed(u: Uploads) -> DataFrame:
     kinds = u.columns.select("file_id", "position", "kind")
     cells = u.cells.join(kinds, ["file_id", "position"])
     number = F.col("cell").try_cast("double")
-    value = F.when(F.col("kind").isin(*NUMERIC_KINDS), (number + F.lit(0.0)).cast("string")).when(
+    integer = F.coalesce(F.col("cell").try_cast("decimal(38,0)").cast("string"), F.trim("cell"))
+    value = F.when(F.col("kind") == "bigint", integer).when(F.col("kind") == "double", (number + F.lit(0.0)).cast("string")).when(
         F.col("kind") == "boolean", F.lower("cell")
     ).otherwise(F.col("cell"))
     return cells.select("file_id", "row_no", "position", "kind", "cell", value.alias("value"),

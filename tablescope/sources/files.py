@@ -29,7 +29,8 @@ def infer_types(df: DataFrame) -> DataFrame:
 
     One aggregation counts, per column, the present values that are not
     integers, not numbers and not true/false; a column without any present
-    value becomes `double`.
+    value becomes `double`. Integers that 64 bits cannot hold stay text, with
+    all their digits.
     """
     aggs = []
     for i, c in enumerate(df.columns):
@@ -37,6 +38,7 @@ def infer_types(df: DataFrame) -> DataFrame:
         aggs += [
             F.count(v).alias(f"p{i}"),
             F.count_if(v.isNotNull() & ~v.rlike(INTEGER_PATTERN)).alias(f"i{i}"),
+            F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNull()).alias(f"o{i}"),
             F.count_if(v.isNotNull() & ~v.rlike(NUMBER_PATTERN)).alias(f"d{i}"),
             F.count_if(v.isNotNull() & ~F.lower(v).isin("true", "false")).alias(f"b{i}"),
         ]
@@ -46,7 +48,7 @@ def infer_types(df: DataFrame) -> DataFrame:
         if row[f"p{i}"] == 0 or (row[f"i{i}"] > 0 and row[f"d{i}"] == 0):
             kind = "double"
         elif row[f"i{i}"] == 0:
-            kind = "bigint"
+            kind = "bigint" if row[f"o{i}"] == 0 else "string"
         elif row[f"b{i}"] == 0:
             kind = "boolean"
         else:
@@ -61,18 +63,30 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
 
     Cells are not trimmed; the empty string and the usual missing-value tokens
     read as NULL; a blank header becomes `Unnamed: <i>` and a repeated one
-    gets `.1`, `.2`…; dates stay text.
+    gets `.1`, `.2`…; dates stay text. Short records end in NULLs; a record
+    with more fields than the header is an error, as is a line break in the
+    header unless `multi_line` is set.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
         .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path)
+        .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8")
     )
-    first = spark.read.text(path).first()
+    names = reader.csv(path).columns
+    first = spark.read.text(path).where("trim(value) <> ''").first()
     if first is not None:
-        names = header_names(next(csv.reader([first["value"].lstrip("\ufeff")])))
-        if len(names) == len(raw.columns):
-            raw = raw.toDF(*names)
+        found = header_names(next(csv.reader([first["value"].lstrip("\ufeff")])))
+        if len(found) == len(names):
+            names = found
+        elif not multi_line:
+            raise ValueError(f"the header of {path} has a line break: read it with multi_line=True")
+    if not names:
+        return reader.csv(path)
+    places = [f"c{i}" for i in range(len(names) + 1)]
+    fields = reader.schema(", ".join(f"{p} string" for p in places)).csv(path)
+    too_long = F.raise_error(F.lit(f"a record of {path} has more fields than the header")).cast("string")
+    checked = F.when(F.col(places[-1]).isNull(), F.col(places[0])).otherwise(too_long)
+    raw = fields.select(checked, *places[1:-1]).toDF(*names)
     missing = [F.when(col(c).isin(*NA_TOKENS) | (col(c) == ""), None).otherwise(col(c)).alias(c) for c in raw.columns]
     return infer_types(raw.select(*missing))
 
@@ -113,7 +127,7 @@ def _read_workbook_table(spark: SparkSession, path: str) -> DataFrame:
     from tablescope.operators import uploaded
 
     u = uploaded.decode(_binary_uploads(spark, path))
-    info = u.files.where(F.col("status") == "ok").select("names").first()
+    info = u.files.where(F.col("status") == "ok").select("names", "n_rows").first()
     if info is None:
         raise ValueError(f"{path} is not a readable workbook")
     names = info["names"]
@@ -122,6 +136,7 @@ def _read_workbook_table(spark: SparkSession, path: str) -> DataFrame:
         u.cells.groupBy("row_no").pivot("position", list(range(len(names)))).agg(F.first("cell"))
         if names else u.cells.select("row_no")
     )
+    wide = spark.range(1, info["n_rows"] + 1).withColumnRenamed("id", "row_no").join(wide, "row_no", "left")  # blank rows count
     return wide.select(
         *[col(str(i)).try_cast(SPARK_TYPES[kinds.get(i, "double")]).alias(n) if kinds.get(i) != "string"
           else col(str(i)).alias(n) for i, n in enumerate(names)]

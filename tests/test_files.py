@@ -1,9 +1,12 @@
 """Reading files from paths and writing cleaned tables (files written by the tests, contents invented)."""
 
 import datetime as dt
+import io
 import os
 import tempfile
+import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablescope.operators.filters import filter_months, filter_sigma, filter_weekdays, filter_years, parse_timestamps
@@ -34,6 +37,43 @@ def test_read_csv_names_tokens_and_types(spark):
     assert back.count() == 3
 
 
+def _csv(text):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    return path
+
+
+def test_large_integers_keep_their_digits(spark):
+    df = read_csv(spark, _csv("a,b\n12345678901234567,12345678901234567890\n12345678901234568,1\n"))
+    assert dict(df.dtypes) == {"a": "bigint", "b": "string"}
+    assert {tuple(r) for r in df.collect()} == {(12345678901234567, "12345678901234567890"), (12345678901234568, "1")}
+
+
+def test_records_of_other_lengths(spark):
+    assert {tuple(r) for r in read_csv(spark, _csv("a,b\n1,2\n3\n")).collect()} == {(1, 2), (3, None)}
+    with pytest.raises(Exception, match="more fields than the header"):
+        read_csv(spark, _csv("a,b\n1,2\n3,4,5\n"))
+
+
+def test_workbook_without_addresses_and_with_blank_rows(spark):
+    rows = ["<c t='inlineStr'><is><t>id</t></is></c><c><v>2020</v></c>", "<c><v>1234567890123456</v></c><c><v>1.5</v></c>", "", "<c><v>3</v></c>"]
+    sheet = "".join(f"<row>{r}</row>" for r in rows)
+    source, out = zipfile.ZipFile(io.BytesIO(workbook_bytes())), io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name in source.namelist():
+            body = source.read(name)
+            if name.startswith("xl/worksheets/"):
+                body = f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{sheet}</sheetData></worksheet>'
+            z.writestr(name, body)
+    path = os.path.join(tempfile.mkdtemp(prefix="books-"), "t.xlsx")
+    with open(path, "wb") as f:
+        f.write(out.getvalue())
+    table = ingest(spark, path, auto_clean=False)
+    assert table.columns == ["id", "2020"]
+    assert sorted(map(tuple, table.collect()), key=str) == sorted([(1234567890123456, 1.5), (None, None), (3, None)], key=str)
+
+
 def test_workbooks_from_a_folder(spark):
     folder = tempfile.mkdtemp(prefix="books-")
     for name in ("one.xlsx", "two.xlsx"):
