@@ -37,13 +37,17 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def held_out() -> Column:
+    """Whether a document is of the fifth that no network is trained on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a network trained on four fifths of the labelled ones; `held_out` marks the rest."""
     docs = documents(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    network = language.fit(docs.where(~held_out))
+    network = language.fit(docs.where(~held_out()))
     found = language.with_language(docs.select("doc_id", "text"), network)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "agreement")
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "agreement")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from tablescope.llm.words import by_slices, text_bytes
 WINDOW = 64
 UNITS = 8
 UNKNOWN = "und"
+#: Texts of fewer letters are too short to tell that they are in no language.
+LEAST_LETTERS = 50
 RESULT = "lang_pred string, score double, agreement double"
 
 _WINDOWS_AT_ONCE = 2048
@@ -218,6 +220,34 @@ def language(network: Network, text: str | Column) -> Column:
     return F.arrow_udf(run, RESULT)(text)
 
 
+def _has_letters(text: Column, n: int) -> Column:
+    return F.coalesce(text.rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{n}}}"), F.lit(False))
+
+
+def least_score(network: Network, held_out: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang", per_language: int = 250) -> float:
+    """The score below which a text is in none of the network's languages.
+
+    It lies halfway between an even guess and the lowest score of labelled
+    texts that the network was not trained on, at most `per_language` of each
+    language. Without such texts, or with fewer than two languages to choose
+    from, nothing can be told and it is 0.
+    """
+    if len(network.languages) < 2:
+        return 0.0
+    sample = labelled_sample(held_out, key, text, label, per_language).where(_has_letters(F.col(text), LEAST_LETTERS))
+    lowest = sample.select(language(network, text)["score"].alias("score")).agg(F.min("score")).first()[0]
+    return 0.0 if lowest is None else (lowest + 1 / len(network.languages)) / 2
+
+
+def in_a_language(network: Network, least: float, docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of `docs` whose text has a letter and, if it is long enough to judge, a score of `least` or more."""
+    lettered = docs.where(_has_letters(F.col(text), 1))
+    if not least:
+        return lettered
+    scored = lettered.withColumn("_language", language(network, text))
+    return scored.where(~_has_letters(F.col(text), LEAST_LETTERS) | (F.col("_language.score") >= least)).drop("_language")
+
+
 def with_language(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
     """`docs` with the columns of `RESULT`, which replace columns of the same names."""
     columns = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "agreement")]
