@@ -6,10 +6,17 @@ with the template's in any band is compared with it shingle by shingle. A
 notice always lies whole in some window of which it is at least two thirds;
 `BANDS` bands of `ROWS` values retrieve a window of similarity s with
 probability 1 - (1 - s**2)**10: 0.997 at two thirds, over 0.9999 at 0.8.
+Only the surroundings of shingles that some template has are cut into windows.
+
+Notices of related licences share most of their words. Where matches overlap,
+the one whose template is contained most fully is reported.
 """
 
 from __future__ import annotations
 
+import bisect
+import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +32,74 @@ SHINGLES_AT_ONCE = 1 << 16
 LEAST_CONTAINMENT = 0.8
 MATCHES = "array<struct<license string, start bigint, end bigint, containment double>>"
 
-#: Licence notices as authors are asked to write them, by SPDX identifier.
+#: What licences are called in sentences such as "licensed under the MIT License"; names without a version stand for any other version.
+NAMES = {
+    "MIT": ["the MIT License", "the Expat License", "an MIT License", "MIT License"],
+    "ISC": ["the ISC License", "an ISC License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache License v2.0", "the Apache 2.0 License", "Apache License 2.0", "Apache License, Version 2.0"],
+    "Apache": ["the Apache License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License", "the BSD 2-Clause \"Simplified\" License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License", "the Modified BSD License", "the BSD 3-Clause \"New\" or \"Revised\" License"],
+    "BSD": ["the BSD License", "a BSD License", "a BSD-style License"],
+    "MPL-2.0": ["the Mozilla Public License 2.0", "the Mozilla Public License, version 2.0", "the Mozilla Public License v2.0", "the MPL 2.0"],
+    "MPL": ["the Mozilla Public License"],
+    "EPL-2.0": ["the Eclipse Public License 2.0", "the Eclipse Public License, version 2.0", "the Eclipse Public License v2.0", "the EPL 2.0"],
+    "EPL-1.0": ["the Eclipse Public License 1.0", "the Eclipse Public License, version 1.0", "the Eclipse Public License v1.0", "the EPL 1.0"],
+    "EPL": ["the Eclipse Public License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0", "the Boost Software License 1.0"],
+    "Zlib": ["the zlib License"],
+    "Unlicense": ["the Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "the CC0 1.0 Universal", "a CC0 1.0 Universal", "the Creative Commons Zero", "the CC0 license"],
+}
+for _family, _titles, _versions in [
+    ("GPL", ["GNU General Public License", "GNU GPL", "GPL"], ["2", "3"]),
+    ("LGPL", ["GNU Lesser General Public License", "GNU LGPL", "LGPL"], ["2.1", "3"]),
+    ("AGPL", ["GNU Affero General Public License", "GNU AGPL", "AGPL"], ["3"]),
+]:
+    NAMES[_family] = [f"the {title}" for title in _titles]
+    for _v in _versions:
+        _id = f"{_family}-{_v}" if "." in _v else f"{_family}-{_v}.0"
+        _forms = [f"the {title}{between}{_v}{end}" for title in _titles for between in (", version ", " v", " ") for end in (["", ".0"] if "." not in _v else [""])]
+        NAMES[_id] = [*_forms, f"the {_family}v{_v}", f"the {_family}v{_v} license"]
+        NAMES[f"{_id}-or-later"] = [f"{form}{later}" for form in _forms for later in (" or later", " or any later version", " or (at your option) any later version")]
+for _terms, _title in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    NAMES[f"CC-{_terms}"] = [f"{article} Creative Commons {_title}" for article in ("a", "the")]
+    for _v in ("4.0", "3.0"):
+        _kind = "International" if _v == "4.0" else "Unported"
+        NAMES[f"CC-{_terms}-{_v}"] = [f"CC {_terms} {_v}", f"CC-{_terms} {_v} license", *(f"{article} Creative Commons {_title} {_v}{end}" for article in ("a", "the") for end in ("", f" {_kind} License"))]
+
+
+def _sentences(name: str) -> list[str]:
+    """How texts say that they are under a licence, in at least five words."""
+    said = [f"{verb} under {terms}{name}" for verb in ("licensed", "released", "distributed", "available") for terms in ("", "the terms of ")]
+    return [s if len(re.findall(r"[A-Za-z0-9]+", s)) >= WIDTH else f"is {s}" for s in said]
+
+
+_FREE = "as published by the Free Software Foundation"
+_MODIFY = "you can redistribute it and/or modify it under the terms of the"
+
+#: Licence notices as authors write them, by SPDX identifier.
 NOTICES = [
+    *((license, said) for license, names in NAMES.items() for name in names for said in _sentences(name)),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("GPL-2.0", f"{_MODIFY} GNU General Public License version 2 {_FREE}."),
+    ("GPL-2.0", f"{_MODIFY} GNU General Public License {_FREE}; version 2 of the License."),
+    ("GPL-3.0", f"{_MODIFY} GNU General Public License {_FREE}, version 3 of the License."),
+    *((license, f"{_MODIFY} GNU {title} General Public License {_FREE}, either version {v} of the License, or (at your option) any later version.")
+      for license, title, v in [("LGPL-2.1-or-later", "Lesser", "2.1"), ("LGPL-3.0-or-later", "Lesser", "3"), ("AGPL-3.0-or-later", "Affero", "3")]),
+    *((license, f"{_MODIFY} GNU {title} General Public License {_FREE}, version {v} of the License.")
+      for license, title, v in [("LGPL-2.1", "Lesser", "2.1"), ("LGPL-3.0", "Lesser", "3"), ("AGPL-3.0", "Affero", "3")]),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -51,12 +124,23 @@ class Scanner:
         if (short := np.flatnonzero(np.diff(at) < WIDTH)).size:
             raise ValueError(f"templates of fewer than {WIDTH} words: {[templates[k] for k in short]}")
         self.sets = [np.unique(shingle_hashes(words[a:b], WIDTH)) for a, b in zip(at[:-1], at[1:], strict=True)]
+        self.known = np.unique(np.concatenate(self.sets))
+        self.marked = np.zeros(1 << 20, dtype=bool)
+        self.marked[self.known & np.uint64(len(self.marked) - 1)] = True
         self.bands = [self._bands([self._values(s, k).min(keepdims=True) for k in range(BANDS * ROWS)]) for s in self.sets]
         #: Templates by the step between windows and the steps in a window, which hold the template at any place.
         self.shapes: dict[tuple[int, int], list[int]] = {}
         for k, s in enumerate(self.sets):
             step = max(1, len(s) // 4)
             self.shapes.setdefault((step, -(-len(s) // step) + (step > 1)), []).append(k)
+        #: Per shape and band, the templates by their value.
+        self.holders: dict[tuple[int, int], list[dict[int, list[int]]]] = {}
+        for shape, templates_of in self.shapes.items():
+            by_band: list[dict[int, list[int]]] = [{} for _ in range(BANDS)]
+            for k in templates_of:
+                for holders, value in zip(by_band, self.bands[k], strict=True):
+                    holders.setdefault(int(value[0]), []).append(k)
+            self.holders[shape] = by_band
 
     @staticmethod
     def _values(shingles: np.ndarray, k: int) -> np.ndarray:
@@ -67,6 +151,17 @@ class Scanner:
     def _bands(least: list[np.ndarray]) -> list[np.ndarray]:
         return [sum(least[b * ROWS + r].astype(np.uint64) << np.uint64(32 * r) for r in range(ROWS)) for b in range(BANDS)]
 
+    def _surroundings(self, shingles: np.ndarray, reach: int) -> np.ndarray:
+        """Places of at most `reach` from a shingle that some template has."""
+        hits = np.flatnonzero(self.marked[shingles & np.uint64(len(self.marked) - 1)])
+        hits = hits[np.isin(shingles[hits], self.known)]
+        if not len(hits):
+            return hits
+        n = len(shingles)
+        opened = np.bincount(np.maximum(hits - reach, 0), minlength=n + 1)
+        closed = np.bincount(np.minimum(hits + reach + 1, n), minlength=n + 1)
+        return np.flatnonzero(np.cumsum(opened - closed)[:n])
+
     def _candidates(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
         """(template, first, end) of windows that share a band with a template."""
         found: set[tuple[int, int, int]] = set()
@@ -75,7 +170,7 @@ class Scanner:
             values = self._values(shingles, k)
             for step, kept in minima.items():
                 kept.append(np.minimum.reduceat(values, np.arange(0, len(values), step)) if step > 1 else values)
-        for (step, steps), templates in self.shapes.items():
+        for (step, steps), by_band in self.holders.items():
             n = max(1, len(minima[step][0]) - steps + 1)
             least = []
             for blocks in minima[step]:
@@ -83,9 +178,9 @@ class Scanner:
                 for i in range(1, min(steps, len(blocks))):
                     window = np.minimum(window, blocks[i : i + n])
                 least.append(window)
-            for b, band in enumerate(self._bands(least)):
-                for t in templates:
-                    found.update((t, int(w) * step, (int(w) + steps) * step) for w in np.flatnonzero(band == self.bands[t][b][0]))
+            for holders, band in zip(by_band, self._bands(least), strict=True):
+                for w in np.flatnonzero(np.isin(band, np.fromiter(holders, np.uint64))):
+                    found.update((t, int(w) * step, (int(w) + steps) * step) for t in holders[int(band[w])])
         return found
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
@@ -96,11 +191,13 @@ class Scanner:
         if len(words) < WIDTH:
             return out
         shingles = shingle_hashes(words, WIDTH)  # those over the border of two texts are never verified
-        matches: dict[tuple[int, int], tuple[int, int, float]] = {}
+        matches: set[tuple[int, int, int, int, float]] = set()
         overlap = 2 * max(map(len, self.sets))
-        for start in range(0, len(shingles), SHINGLES_AT_ONCE):
-            for t, first, end in self._candidates(shingles[start : start + SHINGLES_AT_ONCE + overlap]):
-                self._verify(t, start + first, start + end, shingles, at, matches)
+        near = self._surroundings(shingles, overlap)
+        for start in range(0, len(near), SHINGLES_AT_ONCE):
+            part = near[start : start + SHINGLES_AT_ONCE + overlap]
+            for t, first, end in self._candidates(shingles[part]):
+                self._verify(t, int(part[first]), int(part[min(end, len(part)) - 1]) + 1, shingles, at, matches)
         for t, first, last, row, share in self._best(matches):
             begin = int(text_starts[row])
             upto = int(places[last + WIDTH]) if last + WIDTH < at[row + 1] else int(text_starts[row + 1])
@@ -109,19 +206,28 @@ class Scanner:
             out[row].append({"license": self.names[t], "start": len(before), "end": len(before) + len(inside), "containment": share})
         return out
 
-    @staticmethod
-    def _best(matches: dict[tuple[int, int], tuple[int, int, float]]) -> list[tuple[int, int, int, int, float]]:
-        """(template, first, last, text, containment) in order; of overlapping matches of a template the fullest."""
+    def _best(self, matches: set[tuple[int, int, int, int, float]]) -> list[tuple[int, int, int, int, float]]:
+        """(template, first, last, text, containment) in order; of overlapping matches the fullest, then that of the longest template."""
         kept: list[tuple[int, int, int, int, float]] = []
-        for (t, first), (last, row, share) in sorted(matches.items()):
-            if kept and kept[-1][0] == t and first <= kept[-1][2]:
-                if share > kept[-1][4]:
-                    kept[-1] = (t, first, last, row, share)
-            else:
-                kept.append((t, first, last, row, share))
-        return sorted(kept, key=lambda m: (m[1], m[0]))
-
-    def _verify(self, t: int, first: int, end: int, shingles: np.ndarray, at: np.ndarray, matches: dict) -> None:
+        for m in sorted(matches, key=lambda m: (-m[4], -len(self.sets[m[0]]), m[2] - m[1], m)):
+            k = bisect.bisect(kept, m[1], key=lambda other: other[1])
+            if (k == 0 or kept[k - 1][2] + WIDTH <= m[1] or kept[k - 1][3] != m[3]) and (k == len(kept) or m[2] + WIDTH <= kept[k][1] or kept[k][3] != m[3]):
+                kept.insert(k, m)
+        return kept
+
+    @staticmethod
+    def _tight(hits: np.ndarray, found: np.ndarray) -> tuple[int, int]:
+        """The first and last place of a notice, without shingles of a neighbour that repeat its own."""
+        def from_left(ids: np.ndarray) -> int:
+            return int(np.unique(ids, return_index=True)[1].max()) + 1
+
+        end = from_left(found)
+        begin = end - from_left(found[:end][::-1])
+        start = len(found) - from_left(found[::-1])
+        stop = start + from_left(found[start:])
+        return min(((int(hits[a]), int(hits[b - 1])) for a, b in ((begin, end), (start, stop))), key=lambda s: s[1] - s[0])
+
+    def _verify(self, t: int, first: int, end: int, shingles: np.ndarray, at: np.ndarray, matches: set) -> None:
         """Compare a window with its template in each text that it touches."""
         row = int(np.searchsorted(at, first, side="right")) - 1
         while row < len(at) - 1 and at[row] < end:
@@ -130,18 +236,22 @@ class Scanner:
                 hits = np.flatnonzero(np.isin(shingles[a:b], self.sets[t])) + a
                 share = len(np.unique(shingles[hits])) / len(self.sets[t])
                 if share >= LEAST_CONTAINMENT:
-                    key = (t, int(hits[0]))
-                    matches[key] = max(matches.get(key, (0, row, 0.0)), (int(hits[-1]), row, share))
+                    matches.add((t, *self._tight(hits, shingles[hits]), row, share))
             row += 1
 
 
+@functools.lru_cache(maxsize=4)
+def _scanner(templates: tuple[tuple[str, str], ...] | None) -> Scanner:
+    return Scanner(NOTICES if templates is None else list(templates))
+
+
 def license_notices(text: str | Column, templates: list[tuple[str, str]] | None = None) -> Column:
     """An array column of the type `MATCHES`; empty for null and for texts of fewer than five words."""
-    templates = NOTICES if templates is None else templates
+    looked_for = None if templates is None else tuple(templates)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("containment", pa.float64())]))
-        scanner = Scanner(templates)
+        scanner = _scanner(looked_for)
         for texts in batches:
             yield by_slices(lambda part: pa.array(scanner.scan(part), kind), texts)
 
