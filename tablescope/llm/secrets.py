@@ -4,7 +4,8 @@ The lexer reads `name = "literal"`, `name: literal`, `"name": "literal"` and
 `export NAME=literal` as source code, configuration files and shell scripts
 write them. A name assigned to another name takes over its literal, so
 `k = "..."; password = k` marks the literal, too. A literal counts as a secret
-when its name and its own look together score high enough.
+when its name and its own look together score high enough; one of several words
+only when its name alone does, as that of a passphrase.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _PAIR = re.compile(
-    r"""(?<![A-Za-z0-9_.-])["']?([A-Za-z_][A-Za-z0-9_.-]{0,99})["']?[\x20\t]{0,9}(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]{0,9}"""
+    r"""(?<![A-Za-z0-9_.-])["']?([A-Za-z_][A-Za-z0-9_.-]*+)["']?[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+"""
     r"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"'`,;(){}\[\]<>]+))"""
 )
 #: Parts of names, and how strongly each suggests a secret.
@@ -50,9 +51,9 @@ def name_score(name: str) -> float:
     return sum(SENSITIVE_NAMES.get(p, 0) for p in set(parts))
 
 
-def literal_score(literal: str) -> float:
-    """Bits per character beyond those of plain words; far below zero for what cannot be a secret."""
-    if len(literal) < 8 or any(c.isspace() for c in literal) or {p.lower() for p in _NAME_PART.findall(literal)} & PLACEHOLDERS:
+def literal_score(literal: str, spaces: bool = False) -> float:
+    """Bits per character beyond those of plain words; far below zero for what cannot be a secret, as text with spaces unless `spaces`."""
+    if len(literal.strip()) < 8 or (not spaces and any(c.isspace() for c in literal)) or {p.lower() for p in _NAME_PART.findall(literal)} & PLACEHOLDERS:
         return -10.0
     counts = Counter(literal)
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
@@ -70,7 +71,8 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
         values[m[1]] = span
         found[span] = max(found.get(span, 0.0), name_score(m[1]))
     return sorted(
-        span for span, score in found.items() if score > 0 and score + literal_score(text[slice(*span)]) >= LEAST_SCORE
+        span for span, score in found.items()
+        if score > 0 and score + literal_score(text[slice(*span)], spaces=score >= LEAST_SCORE) >= LEAST_SCORE
     )
 
 
