@@ -52,8 +52,8 @@ def resolve_revisits(records: DataFrame, period: str = "1 day") -> DataFrame:
     or time. Headers are merged and the digest filled in only if resolved.
     """
     known = records.select(*REQUIRED).withColumn("_page", canonical_url("url")).withColumn("_at", F.unix_micros(F.col("fetched_at").cast("timestamp")))
-    known = known.withColumn("_period", F.window("fetched_at", period)["start"])
     placed = known.where(F.col("_page").isNotNull() & F.col("_at").isNotNull())
+    placed = placed.withColumn("_period", F.window("fetched_at", period)["start"])  # leaves out rows without a time
     response = F.when(F.col("kind") == "response", F.struct("_at", "record_id", "payload_digest", F.map_entries("headers").alias("headers")))
     within = Window.partitionBy("_page", "_period").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     found = placed.withColumn("_in_period", F.max(response).over(within)).where("kind = 'revisit'")
