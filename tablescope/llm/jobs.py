@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import exact_dedup, jaccard_join, language, licenses, mixing, packing, secrets, tokens
+from tablescope.llm import alignment, exact_dedup, jaccard_join, language, licenses, mixing, packing, secrets, tokens
 from tablescope.session import Scratch
 from tablescope.sources.tables import read_table
 
@@ -90,3 +90,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.span_list(of(secrets.PATTERN_KINDS)).cast("binary"), 256).alias("base_sha256"),
         secrets.span_list("secrets").alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers lie over each other in each document, and how usual that is in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    vocabularies = alignment.Vocabularies(os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.with_alignment(documents(spark, data_dir), vocabularies)
