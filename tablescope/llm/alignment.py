@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.llm.vectors import MinimalHash, summed
+from tablescope.llm.words import byte_slices, slice_sums
 from tablescope.session import Scratch
 
 #: Distinct pairs per lookup table: about 25 bytes each in every Python worker. More pairs take more passes.
@@ -64,12 +65,6 @@ class Alignment:
     groups: pa.Array
 
 
-def _cut(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sums of the slices of `values` between neighbouring `starts`."""
-    sums = np.concatenate([[0], np.cumsum(values)])
-    return sums[starts[1:]] - sums[starts[:-1]]
-
-
 def _spelling(tokens: pa.Array, ids: np.ndarray) -> bytes:
     return bytes(tokens.take(pa.array(ids)).buffers()[2] or b"")
 
@@ -168,7 +163,7 @@ def _by_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     listed = parts.flatten().dictionary_encode()
     lengths = np.asarray(pc.list_value_length(parts))
     odd = np.array([not p or p[0].isspace() for p in listed.dictionary.to_numpy(zero_copy_only=False)], dtype=bool)
-    irregular = _cut(odd[np.asarray(listed.indices)], np.concatenate([[0], np.cumsum(lengths)])) > 0
+    irregular = slice_sums(odd[np.asarray(listed.indices)], np.concatenate([[0], np.cumsum(lengths)])) > 0
     if irregular.any():  # more than one space on end, or other white space behind one
         again = pa.array([_RUN_STARTS.split(t) for t in filled.filter(pa.array(irregular)).to_pylist()], parts.type)
         places = np.argsort(np.argsort(irregular, kind="stable"), kind="stable")
@@ -179,16 +174,6 @@ def _by_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return listed.dictionary, np.asarray(listed.indices), np.cumsum(counts)
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of texts of `BYTES_AT_ONCE` together, or of one longer text."""
-    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BYTES_AT_ONCE, side="right")))
-        yield slice(at, end)
-        at = end
-
-
 def linked_pairs(docs: DataFrame, vocabularies: Vocabularies, text: str = "text") -> DataFrame:
     """`pair` (A id times 2**32 plus B id) and `n`, its links in some of the documents; a pair may have several rows."""
 
@@ -196,10 +181,10 @@ def linked_pairs(docs: DataFrame, vocabularies: Vocabularies, text: str = "text"
         aligner = _worker_aligner(vocabularies)
         pairs, n = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
-            for part in _slices(batch.column(0)):
+            for part in byte_slices(batch.column(0), BYTES_AT_ONCE):
                 runs, places, starts = _by_runs(batch.column(0)[part])
                 found = aligner.align(runs)
-                whole = _cut(~found.spelled[places], starts) == 0
+                whole = slice_sums(~found.spelled[places], starts) == 0
                 times = np.bincount(places[np.repeat(whole, np.diff(starts))], minlength=len(runs))
                 pairs, at = np.unique(np.concatenate([pairs, found.links]), return_inverse=True)
                 n = np.bincount(at, weights=np.concatenate([n, np.repeat(times, found.n_links)]), minlength=len(pairs)).astype(np.int64)
@@ -239,18 +224,18 @@ def _aligned(docs: DataFrame, vocabularies: Vocabularies, table: PairTable, key:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _worker_aligner(vocabularies)
         for batch in batches:
-            for part in _slices(batch.column(1)):
+            for part in byte_slices(batch.column(1), BYTES_AT_ONCE):
                 runs, places, starts = _by_runs(batch.column(1)[part])
                 found = aligner.align(runs)
                 count, best = shared.value.find(found.links)
                 links = np.concatenate([[0], np.cumsum(found.n_links)])
-                sums = [found.n_a, found.n_b, found.n_groups, found.n_links, _cut(best, links), _cut(count, links)]
-                whole = (_cut(~found.spelled[places], starts) == 0) & (np.diff(starts) > 0)
+                sums = [found.n_a, found.n_b, found.n_groups, found.n_links, slice_sums(best, links), slice_sums(count, links)]
+                whole = (slice_sums(~found.spelled[places], starts) == 0) & (np.diff(starts) > 0)
                 _, offsets, data = found.groups.cast(pa.large_binary()).take(pa.array(places)).buffers()
                 ends = np.frombuffer(offsets, dtype=np.int64)[starts].tolist() if len(places) else [0] * len(starts)
                 text = memoryview(data or b"")
                 digests = [hashlib.sha256(text[i : j - 1]).hexdigest() if ok else "" for ok, i, j in zip(whole.tolist(), ends, ends[1:])]
-                columns = [pa.array(np.where(whole, _cut(x[places], starts), 0)) for x in sums]
+                columns = [pa.array(np.where(whole, slice_sums(x[places], starts), 0)) for x in sums]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(digests, pa.string()), *columns], kind.names)
 
     return docs.select(key, text).mapInArrow(describe, kind)

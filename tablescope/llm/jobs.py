@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import alignment, exact_dedup, jaccard_join, language, licenses, mixing, packing, secrets, tokens
+from tablescope.llm import alignment, exact_dedup, jaccard_join, language, licenses, mixing, packing, quality_rules, secrets, tokens
 from tablescope.session import Scratch
 from tablescope.sources.tables import read_table
 
@@ -97,3 +97,9 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     vocabularies = alignment.Vocabularies(os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
     return alignment.with_alignment(documents(spark, data_dir), vocabularies)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are good enough to train on, by fixed rules and by likeness to those labelled as good."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    return quality_rules.judged(documents(spark, data_dir), trusted)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 18
 TEXTS_AT_ONCE = 500
@@ -21,7 +22,8 @@ SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: Everything in ASCII but letters and digits.
 PUNCTUATION = np.array([not (c >= 0x80 or chr(c).isalnum()) for c in range(256)])
-_LOWER = np.arange(256, dtype=np.uint64)
+AS_WRITTEN = np.arange(256, dtype=np.uint64)
+_LOWER = AS_WRITTEN.copy()
 _LOWER[0x41:0x5B] += np.uint64(32)
 
 
@@ -46,6 +48,22 @@ def by_slices(run: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([run(texts.slice(at, TEXTS_AT_ONCE)) for at in range(0, max(1, len(texts)), TEXTS_AT_ONCE)])
 
 
+def byte_slices(texts: pa.Array, at_once: int) -> Iterator[slice]:
+    """Ranges of texts of up to `at_once` bytes together, or of one longer text."""
+    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + at_once, side="right")))
+        yield slice(at, end)
+        at = end
+
+
+def slice_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the slices of `values` between neighbouring `starts`."""
+    sums = np.concatenate([[0], np.cumsum(values)])
+    return sums[starts[1:]] - sums[starts[:-1]]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts on end, and where each text starts (one more entry marks the end)."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -54,7 +72,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), starts
 
 
-def _hash_block(block: np.ndarray, cuts: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(block: np.ndarray, cuts: np.ndarray, gaps: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of a block, and where in it each word starts; `cuts` are text starts, which also end words."""
     word = ~gaps[block]
     before = np.empty_like(word)
@@ -68,7 +86,7 @@ def _hash_block(block: np.ndarray, cuts: np.ndarray, gaps: np.ndarray) -> tuple[
     after[cuts[cuts > 0] - 1] = False
     ends = np.flatnonzero(word & ~after) + 1
     total = np.zeros(len(block) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER[block] + np.uint64(1)) * _POWER[: len(block)], out=total[1:])
+    np.cumsum((values[block] + np.uint64(1)) * _POWER[: len(block)], out=total[1:])
     return mix((total[ends] - total[starts]) * _INVERSE[starts]), starts
 
 
@@ -77,8 +95,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return located_words(texts, SPACES)[:2]
 
 
-def located_words(texts: pa.Array, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As `word_hashes` with any bytes between words, and in which byte of `text_bytes` each word starts."""
+def located_words(texts: pa.Array, gaps: np.ndarray, values: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As `word_hashes` with any bytes between words, and in which byte of `text_bytes` each word starts.
+
+    With `AS_WRITTEN` for `values`, words that differ in letter case are different.
+    """
     data, starts = text_bytes(texts)
     hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     at, end = int(starts[0]), int(starts[-1])
@@ -87,11 +108,11 @@ def located_words(texts: pa.Array, gaps: np.ndarray) -> tuple[np.ndarray, np.nda
         if stop < end:
             stop = _whole_words(data, starts, at, stop, gaps)
         if stop - at > BLOCK_BYTES:  # one word, or what lies between two
-            hashes.append(_hash_long_word(data[at:stop]))
+            hashes.append(_hash_long_word(data[at:stop], values))
             places.append(np.array([at]))
         else:
             cuts = starts[np.searchsorted(starts, at) : np.searchsorted(starts, stop)] - at
-            found, where = _hash_block(data[at:stop], cuts, gaps)
+            found, where = _hash_block(data[at:stop], cuts, gaps, values)
             hashes.append(found)
             places.append(where + at)
         at = stop
@@ -113,13 +134,13 @@ def _whole_words(data: np.ndarray, starts: np.ndarray, at: int, stop: int, gaps:
     return best
 
 
-def _hash_long_word(word: np.ndarray) -> np.ndarray:
+def _hash_long_word(word: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The hash of one word of more than a block, block by block."""
     total, power = np.uint64(0), np.uint64(1)
     with np.errstate(over="ignore"):
         for at in range(0, len(word), BLOCK_BYTES):
             part = word[at : at + BLOCK_BYTES]
-            total += power * np.sum((_LOWER[part] + np.uint64(1)) * _POWER[: len(part)])
+            total += power * np.sum((values[part] + np.uint64(1)) * _POWER[: len(part)])
             power *= _POWER[len(part)]
     return mix(np.array([total]))
 
