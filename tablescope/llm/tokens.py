@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 PIECES = "array<struct<piece int, start bigint, length bigint, ids binary>>"
 #: Words whose ids a worker remembers, twice over (see `WordTokenizer`).
-REMEMBERED_WORDS = 150_000
-TEXTS_AT_ONCE = 500
+REMEMBERED_WORDS = 400_000
+TEXTS_AT_ONCE = 2000
 
-_PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+# Letters, then ASCII punctuation up to the end.
+_PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-/:-@\[-`{-~]*)")
 
 
 class WordTokenizer:
@@ -40,7 +41,7 @@ class WordTokenizer:
         self._ends_word[[k for token, k in vocabulary.items() if token.endswith(word_end)]] = True
         self._young: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
-        self._marks = {"": b"", **{m: self._encode(m) for m in ".,"}}
+        self._marks = functools.lru_cache(10_000)(lambda marks: self._encode(marks) if marks else b"")
 
     def _encode(self, run: str) -> bytes:
         return np.array(self._tokenizer.encode(run, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -58,18 +59,18 @@ class WordTokenizer:
         if len(self._young) > REMEMBERED_WORDS:
             self._old, self._young = self._young, {}
         young, old = self._young, self._old
+        found = list(map(young.get, runs))
         new = []
-        for run in runs:
-            if run not in young:
-                if (ids := old.get(run)) is None:
-                    new.append((run, _PLAIN_WORD.fullmatch(run)))
-                else:
-                    young[run] = ids
-        words = {m[1].lower() for _, m in new if m}
+        for k in [k for k, ids in enumerate(found) if ids is None]:
+            if ids := old.get(runs[k]):
+                found[k] = young[runs[k]] = ids
+            else:
+                new.append((k, runs[k], _PLAIN_WORD.fullmatch(runs[k])))
+        words = {m[1].lower() for _, _, m in new if m}
         self._encode_words([w for w in words if w not in young])
-        for run, m in new:
-            young[run] = young[m[1].lower()] + self._marks[m[2]] if m else self._encode(run)
-        return [young[run] for run in runs]
+        for k, run, m in new:
+            found[k] = young[run] = young[m[1].lower()] + self._marks(m[2]) if m else self._encode(run)
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts on end, and where each text's ids start (null: no ids)."""

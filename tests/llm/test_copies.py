@@ -81,7 +81,8 @@ def test_similar_groups_of_nothing(table):
     assert similar_groups(table("doc_id bigint, text string", [])).count() == 0
 
 
-def test_components(table):
+@pytest.mark.parametrize("coalesced", [True, False])
+def test_components(spark, table, coalesced):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(100, 140)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(40)] + [(7, 7), (1, 2), (2, 1)]
     least = {x: x for link in links for x in link}
@@ -89,5 +90,7 @@ def test_components(table):
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
     linked = {x for a, b in links if a != b for x in (a, b)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
     got = [(r.node, r.component) for r in components(table("a bigint, b bigint", links)).collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
     assert sorted(got) == sorted((x, least[x]) for x in linked)
