@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.dates import DATE_FORMATS, parse_with
+from tablescope.functions.dates import DATE_FORMATS, ISO_FORMAT, parse_with
 from tablescope.functions.kinds import ID_LIKE_PATTERNS
 from tablescope.operators.profile import (
     CATEGORY_KEYWORDS,
@@ -52,13 +52,14 @@ class Uploads:
     """The decoded uploads: per-file status, per-column facts and present cells.
 
     `typed` holds the cells with their column's kind once they have been
-    typed (see `typed_cells`).
+    typed (see `typed_cells`), `sheets` the workbooks' cells as decoded.
     """
 
     files: DataFrame
     columns: DataFrame
     cells: DataFrame
     typed: DataFrame | None = None
+    sheets: DataFrame | None = None
 
 
 def csv_status(records: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def decode(uploads: DataFrame, keep: bool = True, readers: tuple[str, ...] = ("c
         "file_id", "position", "name", kind.alias("kind"),
         F.coalesce(F.col("n_present"), F.lit(0)).cast("bigint").alias("n_present"), "n_rows",
     )
-    u = Uploads(files, columns, cells)
+    u = Uploads(files, columns, cells, sheets=wcells)
     if keep:
         # Every report reads the typed cells several times: type them once.
         u.typed = materialize(_typed(u), "upload-typed-cells")
@@ -218,10 +219,11 @@ def _typed(u: Uploads) -> DataFrame:
 
 
 def column_stats(u: Uploads) -> DataFrame:
-    """Per (file, column): kind, counts, moments, distinct values and best date-format count."""
+    """Per (file, column): kind, counts, moments, distinct values, and the date format that fits most values with their number."""
     t = typed_cells(u)
     date_counts = [F.count_if((F.col("kind") == "string") & parse_with(F.col("cell"), f.name).isNotNull())
                    for f in DATE_FORMATS]
+    best = F.greatest(*(F.struct(n.alias("n"), F.lit(-i).alias("i")) for i, n in enumerate(date_counts)))
     per_col = t.groupBy("file_id", "position").agg(
         F.count_distinct("value").alias("n_distinct"),
         F.avg("number").alias("mean"),
@@ -229,13 +231,15 @@ def column_stats(u: Uploads) -> DataFrame:
         F.var_samp("number").alias("variance"),
         F.min("number").alias("lo"),
         F.max("number").alias("hi"),
-        F.greatest(*date_counts).alias("n_dates"),
+        best.alias("_dates"),
     )
+    formats = F.array(*(F.lit(f.name) for f in DATE_FORMATS))
+    n_dates = F.coalesce("_dates.n", F.lit(0))
     return u.columns.join(per_col, ["file_id", "position"], "left").select(
         "file_id", "position", "name", "kind", "n_present", "n_rows",
         F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"), "mean", "sd", "variance", "lo", "hi",
-        F.when(F.col("kind") == "timestamp", F.col("n_present")).otherwise(F.coalesce("n_dates", F.lit(0)))
-        .alias("n_dates"),
+        F.when(F.col("kind") == "timestamp", F.col("n_present")).otherwise(n_dates).alias("n_dates"),
+        F.when(F.col("kind") == "timestamp", ISO_FORMAT).when(n_dates > 0, F.element_at(formats, 1 - F.col("_dates.i"))).alias("date_format"),
     )
 
 
@@ -389,66 +393,6 @@ def chart_recommendations(u: Uploads) -> DataFrame:
     )
 
 
-def _csv_field(c: Column) -> Column:
-    needs = c.rlike('[",\r\n]')
-    return F.when(needs, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
-
-
-def cleaned_lines(u: Uploads) -> DataFrame:
-    """Each readable upload cleaned, as CSV lines `(file_id, line_no, line)`; line 0 is the header.
-
-    Per file: standard names, repeated rows dropped (a row with no present
-    cell counts as one row), numeric gaps filled with the column mean, other
-    gaps with the most frequent value (ties to the smallest), text without any
-    value with the empty string.
-    """
-    t = typed_cells(u)
-    ok = u.files.where(F.col("status") == "ok").select("file_id", "n_rows", "n_columns", "names", "std_names")
-    rows = t.groupBy("file_id", "row_no").agg(
-        F.array_sort(F.collect_list(F.struct("position", "value"))).alias("r"),
-        F.map_from_entries(F.collect_list(F.struct("position", "cell"))).alias("cells"),
-    )
-    kept = rows.groupBy("file_id", "r").agg(F.min_by("cells", "row_no").alias("cells"), F.min("row_no").alias("row_no"))
-    present_rows = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("present"))
-    empty_row = ok.join(present_rows, "file_id", "left").where(
-        F.col("n_rows") > F.coalesce("present", F.lit(0))
-    ).select("file_id", F.lit(None).cast("array<struct<position:int,value:string>>").alias("r"),
-             F.create_map().cast("map<int,string>").alias("cells"), F.lit(0).cast("bigint").alias("row_no"))
-    kept = kept.unionByName(empty_row)
-
-    kept_cells = kept.select("file_id", "row_no", F.explode("cells").alias("position", "cell"))
-    kinds = u.columns.select("file_id", "position", "kind")
-    kc = kept_cells.join(kinds, ["file_id", "position"])
-    means = kc.where(F.col("kind").isin(*NUMERIC_KINDS)).groupBy("file_id", "position").agg(
-        F.avg(F.col("cell").try_cast("double")).cast("string").alias("fill")
-    )
-    modes = (
-        kc.where(~F.col("kind").isin(*NUMERIC_KINDS))
-        .groupBy("file_id", "position", "cell").agg(F.count(F.lit(1)).alias("k"))
-        .groupBy("file_id", "position")
-        .agg(F.min(F.struct((-F.col("k")).alias("nk"), F.col("cell"))).alias("b"))
-        .select("file_id", "position", F.col("b.cell").alias("fill"))
-    )
-    fills = kinds.join(means.unionByName(modes), ["file_id", "position"], "left").select(
-        "file_id", "position",
-        F.coalesce(F.col("fill"), F.when(F.col("kind") == "string", F.lit(""))).alias("fill"),
-    ).groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("position", "fill"))).alias("fills"))
-
-    data = kept.join(ok, "file_id").join(fills, "file_id", "left")
-    fields = F.transform(
-        F.sequence(F.lit(0), F.col("n_columns") - 1),
-        lambda i: _csv_field(F.coalesce(F.element_at(F.col("cells"), i), F.element_at(F.col("fills"), i), F.lit(""))),
-    )
-    body = data.where(F.col("n_columns") > 0).select(
-        "file_id", F.col("row_no").alias("line_no"), F.array_join(fields, ",").alias("line")
-    )
-    header = ok.select(
-        "file_id", F.lit(-1).cast("bigint").alias("line_no"),
-        F.array_join(F.transform(F.col("std_names"), _csv_field), ",").alias("line"),
-    )
-    return header.unionByName(body)
-
-
 __all__ = [
-    "Uploads", "decode", "quality_reports", "table_kpis", "chart_recommendations", "cleaned_lines", "column_stats",
+    "Uploads", "decode", "quality_reports", "table_kpis", "chart_recommendations", "column_stats",
 ]

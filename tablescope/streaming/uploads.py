@@ -2,8 +2,8 @@
 
 Each micro-batch of uploads is decoded with the batch readers; its statuses,
 its quarantined (unreadable) uploads and its cleaned tables are written under
-the batch's own id, and cleaned tables go to one folder per upload with
-dynamic partition overwrite. A replayed batch rewrites exactly what it wrote
+the batch's own id, and each cleaned table goes to a folder of its own, put
+in place by a rename. A replayed batch rewrites exactly what it wrote
 before, and the checkpoint makes a restarted job resume after the last
 committed batch, so every file is ingested once.
 """
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescope.operators import uploaded
+from tablescope.operators import uploaded_cleaning as cleaning
+from tablescope.sources.published import publish_csv
 from tablescope.streaming.sinks import per_batch, read_batches, write_batch
 
 STATUS_SCHEMA = "file_id bigint, file_name string, reader string, status string, n_rows bigint, n_columns int"
@@ -30,12 +32,8 @@ def start_ingest(uploads: DataFrame, root: str, trigger_once: bool = False) -> S
             u.files.where(F.col("status") == "unreadable").select("file_id", "file_name", "reader", "problem"),
             f"{root}/quarantine", bid,
         )
-        lines = uploaded.cleaned_lines(u).withColumn("folder", F.col("file_id").cast("string"))
-        (
-            lines.repartition("folder").sortWithinPartitions("folder", "line_no").select("folder", "line")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder")
-            .text(f"{root}/cleaned")
-        )
+        cleaned = cleaning.clean(u)
+        publish_csv(cleaning.csv_lines(cleaned), cleaned.files.select("file_id", F.col("file_id").cast("string").alias("name")), f"{root}/cleaned")
 
     w = uploads.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(per_batch(ingest_batch))
     if trigger_once:

@@ -7,6 +7,8 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tablescope.operators import uploaded
+from tablescope.operators import uploaded_cleaning as cleaning
+from tablescope.sources.published import publish_csv
 from tablescope.sources.uploads import csv_records, workbook_cells
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -92,21 +94,53 @@ def test_workbook_cells_first_sheet_only(spark):
     assert all(r["text"] != "notes only" for r in cells)
 
 
-def test_per_file_reports_and_cleaned_lines(spark):
+def test_reports_describe_cleaned_tables(spark):
     u = uploaded.decode(uploads_frame(spark), keep=False)
-    q = {r["file_id"]: r for r in uploaded.quality_reports(u).collect()}
-    assert set(q) == {1, 2, 7, 8}
-    assert q[7]["completeness"] == 100.0 and q[7]["uniqueness"] == 100.0
-    assert q[8]["completeness"] == 41.7
     k = {r["file_id"]: r["distinct_total"] for r in uploaded.table_kpis(u).collect()}
     assert k[2] == 3 and k[8] == 5
-    lines = sorted((r["line_no"], r["line"]) for r in uploaded.cleaned_lines(u).where(F.col("file_id") == 8).collect())
-    assert lines[0] == (-1, "unit__price,a,a_2,unnamed:_3")
-    assert len(lines) == 4
-    recs = {r["file_id"]: r for r in uploaded.chart_recommendations(u).where(F.col("chart") == "histogram").collect()}
+    cleaned = cleaning.clean(u).as_uploads()
+    q = {r["file_id"]: r for r in uploaded.quality_reports(cleaned).collect()}
+    assert set(q) == {1, 2, 7, 8}
+    # Only the column without any value is still empty: three of four cells in each row.
+    assert q[8]["completeness"] == 75.0 and q[2]["completeness"] == 100.0
+    recs = {r["file_id"]: r for r in uploaded.chart_recommendations(cleaned).where(F.col("chart") == "histogram").collect()}
     assert recs[1]["main_measure"] == "amount"
 
 
+def _files(spark, *contents):
+    rows = [(k, f"File {k}.csv", dt.datetime(2024, 1, 1 + k), bytearray(c.encode())) for k, c in enumerate(contents)]
+    return spark.createDataFrame(rows, "file_id bigint, file_name string, uploaded_at timestamp_ntz, content binary")
+
+
+def test_cleaned_cells(spark):
+    files = _files(
+        spark,
+        "N,Town,Open,None\n1,b,true,\n1.0,b,TRUE,\n,,,\n4,a,false,\n,,,\n,a,,\n2,\" c, d\",true,\n",
+        "only header\n", "x\n7\n\n9\n", "k,v\n1,3\n2,\n",
+    )
+    got = {(r.file_id, r.row_no, r.name): (r.cell, r.number) for r in cleaning.clean(uploaded.decode(files)).cells().collect()}
+    mean = (1 + 4 + 2) / 3
+    first = [("1", 1.0, "b", "True"), (str(mean), mean, "a", "True"), ("4", 4.0, "a", "False"), (str(mean), mean, "a", "True"), ("2", 2.0, " c, d", "True")]
+    expected = {}
+    for k, (text, number, town, is_open) in enumerate(first):
+        expected |= {(0, k, "n"): (text, number), (0, k, "town"): (town, None), (0, k, "open"): (is_open, None), (0, k, "none"): (None, None)}
+    expected |= {(2, 0, "x"): ("7", 7.0), (2, 1, "x"): ("9", 9.0)}
+    expected |= {(3, 0, "k"): ("1", 1.0), (3, 1, "k"): ("2", 2.0), (3, 0, "v"): ("3", 3.0), (3, 1, "v"): ("3.0", 3.0)}
+    assert got == expected
+
+
+def test_published_folders_are_replaced_whole(spark, tmp_path):
+    def publish(text):
+        cleaned = cleaning.clean(uploaded.decode(_files(spark, text)))
+        publish_csv(cleaning.csv_lines(cleaned, rows_per_part=2), cleaned.files.select("file_id", F.lit("cleaned_Price: list.csv").alias("name")), str(tmp_path))
+        return spark.read.option("header", True).option("escape", '"').csv(str(tmp_path / "cleaned_Price%3A list.csv"))
+
+    assert [tuple(r) for r in publish("A b,c\n1,\"x,\"\"y\"\"\"\n2,z\n3,z\n").orderBy("a_b").collect()] == [("1", 'x,"y"'), ("2", "z"), ("3", "z")]
+    again = publish("q\n5\n")
+    assert again.columns == ["q"] and again.count() == 1
+    assert len(list((tmp_path / "_replaced").iterdir())) == 1 and not list((tmp_path / "_staged").iterdir())
+
+
 def test_cells_may_be_long(spark):
     content = ("name,note\nx," + "long " * 40_000 + "\n").encode()
     rows = csv_records(spark.createDataFrame([(1, "a.csv", bytearray(content))], "file_id long, file_name string, content binary")).collect()
