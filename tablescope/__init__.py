@@ -3,12 +3,11 @@
 Clean a table (standard names, duplicate removal, mean and mode filling),
 score its quality, profile its columns, work out measures, categories and
 dates, compute the data behind eight chart types, read uploaded CSV files and
-workbooks, and answer plain-English questions such as "march sales" or
-"compare 2019 vs 2020 sales" for a whole table of questions at once.
+workbooks, and answer plain-English questions, such as for the takings of one town in two years, for
+a whole table of questions at once.
 
-The only Python that runs on executors is the upload decoders (CSV
-tokenizer, XLSX reader); they are shipped with the job by value, so executors
-need PySpark but not this package. Installing it on the cluster works as well.
+Python functions that run on executors are shipped with the job by value, so
+executors need PySpark but not this package. Installing it works as well.
 """
 
 import sys

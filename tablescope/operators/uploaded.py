@@ -328,7 +328,7 @@ def _keyword_rank(name: Column, keywords: list[str]) -> Column:
     return F.least(*ranks)
 
 
-def _id_like(name: Column) -> Column:
+def id_like(name: Column) -> Column:
     out = F.lit(False)
     for p in ID_LIKE_PATTERNS:
         out = out | F.lower(name).contains(p)
@@ -341,8 +341,8 @@ def chart_recommendations(u: Uploads) -> DataFrame:
         "file_id", F.posexplode("std_names").alias("position", "std_name")
     )
     s = column_stats(u).join(std, ["file_id", "position"])
-    numeric = F.col("kind").isin(*NUMERIC_KINDS) & ~_id_like(F.col("std_name"))
-    text = (F.col("kind") == "string") & ~_id_like(F.col("std_name"))
+    numeric = F.col("kind").isin(*NUMERIC_KINDS) & ~id_like(F.col("std_name"))
+    text = (F.col("kind") == "string") & ~id_like(F.col("std_name"))
     is_date = (F.col("kind").isin("string", "timestamp")) & (F.col("n_dates") > DATE_SHARE * F.col("n_rows")) & (
         F.col("n_dates") > 0
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import uploaded
 from tablescope.operators import uploaded_cleaning as cleaning
+from tablescope.plans import uploads as plans
 from tablescope.sources.published import publish_csv
 from tablescope.sources.uploads import csv_records, workbook_cells
 
@@ -154,3 +155,24 @@ def test_dates_after_2262_are_read(spark):
             new.writestr(name, old.read(name).replace(b"44000", b"2958465"))
     cells = workbook_cells(spark.createDataFrame([(1, "a.xlsx", bytearray(buf.getvalue()))], "file_id long, file_name string, content binary")).collect()
     assert dt.date(9999, 12, 31) in {r.ts.date() for r in cells if r.ts}
+
+
+def test_exports_make_one_monthly_series(spark, tmp_path):
+    rows = [
+        ("North.old.csv", 1, "Order Date,Sales\n01/02/2024,5\n", 1),  # replaced by a later file of the same stem
+        ("North.csv", 2, " order date ,Net Sales,sales 2\n13/01/2024,5,9\n01/02/2024,1e1,9\n01/02/2024,x,9\n01/02/2024,1e1,9\n", 2),
+        ("South.csv", 1, "sales,order_date\n3,2024-04-30\n4,unknown\n,2024-04-01\n", 3),
+        ("Staff.csv", 1, "name,sales\na,100\n", 4),
+        ("North.new.csv", 3, "", 5),
+    ]
+    files = [(k, n, dt.datetime(2024, 1, day), bytearray(text.encode())) for n, day, text, k in rows]
+    book = workbook_bytes()
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b"<t>Day</t>", b"<t>Order date</t>").replace(b"<t>Amount</t>", b"<t>Sales</t>"))
+    files.append((6, "Book.xlsx", dt.datetime(2024, 1, 1), bytearray(out.getvalue())))
+    spark.createDataFrame(files, "file_id bigint, file_name string, uploaded_at timestamp_ntz, content binary").write.parquet(str(tmp_path / "uploads.parquet"))
+    got = {r.month_end: r.total for r in plans.uploads_monthly_sales(spark, str(tmp_path)).collect()}
+    assert {m: t for m, t in got.items() if t} == {dt.date(2020, 6, 30): 19.5, dt.date(2024, 1, 31): 5.0, dt.date(2024, 2, 29): 20.0, dt.date(2024, 4, 30): 3.0}
+    assert len(got) == 47
