@@ -2,10 +2,9 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
-from pyspark.sql import functions as F
-
 from tablescope.operators import charts, quality
 from tablescope.streaming import monthly
 from tablescope.streaming.quality import QualityStream
@@ -43,17 +42,19 @@ def test_monthly_totals_survive_a_restart(spark):
     assert got[0] == (dt.date(2019, 12, 31), 1.0) and got[1] == (dt.date(2020, 1, 31), 15.0)
 
 
-def test_quality_report_survives_a_restart(spark):
+def test_every_published_report_equals_the_batch_report(spark):
+    rng = random.Random(1)
+    # Most values lie close together, a few far outside the band.
+    more = [(k % 90, rng.choice(["2020-01-01", "x", None]), rng.choice([rng.gauss(0, 1), 3.5, 4e6 if k % 60 == 0 else -1.0]), dt.datetime(2022, 3, 1)) for k in range(240)]
+    arrivals = [ROWS[:4], more[:100], ROWS[2:], more[100:]]
     run = tempfile.mkdtemp(prefix="stream-quality-")
     landing = os.path.join(run, "landing")
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    qs = QualityStream(df.schema, os.path.join(run, "state"))
-    land(spark, ROWS[:4], landing)
-    for q in qs.start(spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing), trigger_once=True):
-        q.awaitTermination()
-    land(spark, ROWS[4:], landing)
-    for q in qs.start(spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing), trigger_once=True):
-        q.awaitTermination()
-    assert tuple(qs.report(spark).first()) == tuple(quality.quality_report(df).first())
-    published = spark.read.parquet(qs.report_path).agg(F.max("batch_id")).first()[0]
-    assert published is not None
+    qs = QualityStream(spark.createDataFrame(ROWS, SCHEMA).schema, os.path.join(run, "state"))
+    for rows in arrivals:  # stopped and started again each time
+        land(spark, rows, landing)
+        qs.start(spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing), trigger_once=True).awaitTermination()
+    published = {r["batch_id"]: tuple(r)[:5] for r in spark.read.option("basePath", qs.report_path).parquet(qs.report_path).collect()}
+    for k in range(len(arrivals)):
+        so_far = spark.createDataFrame([r for rows in arrivals[: k + 1] for r in rows], SCHEMA)
+        assert published[k] == tuple(quality.quality_report(so_far).first())
+    assert tuple(qs.report(spark).first()) == published[len(arrivals) - 1]
