@@ -53,6 +53,7 @@ def find_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
     Of equal texts in a batch the largest key stays, unless an earlier batch
     already holds the text; then that document does. `group_size` counts the
     rows of this batch. A row that repeats key and text shares the decision.
+    Rows without a key stay only where no other row has their text.
     """
     scratch = Scratch(docs.sparkSession, "copies")
     digests = scratch.keep(docs.select(F.col(key), text_digest(text).alias("digest")), "digests")
@@ -60,12 +61,12 @@ def find_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
     index.add_missing(groups)
     keepers = scratch.keep(index.table().join(groups.select("digest", "group_size").hint("merge"), "digest"), "keepers")
     return digests.join(keepers, "digest").select(
-        key, "keep_id", "group_size", (F.col(key) == F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")
+        key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")
     )
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with one row of each text that the index did not hold for another document."""
     kept = find_copies(docs, index, key, text).where("kept").select(F.col(key).alias("_key"), F.col("text_sha256").alias("_digest")).distinct()
-    one_each = docs.withColumn("_digest", text_digest(text)).join(kept.withColumnRenamed("_digest", "_kept"), (F.col(key) == F.col("_key")) & (F.col("_digest") == F.col("_kept")))
+    one_each = docs.withColumn("_digest", text_digest(text)).join(kept.withColumnRenamed("_digest", "_kept"), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_kept")))
     return one_each.dropDuplicates([key, "_digest"]).select(*(F.col(f"`{c}`") for c in docs.columns))

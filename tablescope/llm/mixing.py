@@ -82,8 +82,14 @@ def repetitions(sizes: DataFrame, weights: DataFrame, key: str = "doc_id", sourc
 
 
 def mix(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """`docs` with each row repeated as often as the mix takes it; columns stay as they are."""
+    """`docs` with each row repeated as often as the mix takes it; columns stay as they are.
+
+    A key that occurs in several sources is taken from each as that source needs, and rows without a key like any other.
+    """
     sizes = docs.select(key, source, word_count(text).alias("size"))
-    taken = repetitions(sizes, weights, key, source, share, most).where("copies > 0").select(F.col(key).alias("_key"), "copies").distinct()
-    repeated = docs.join(taken, F.col(key) == F.col("_key")).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    taken = repetitions(sizes, weights, key, source, share, most).where("copies > 0").select(
+        F.col(key).alias("_key"), F.col(source).alias("_of"), F.col("copies").alias("_copies")
+    ).distinct()
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col(source).eqNullSafe(F.col("_of"))
+    repeated = docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -35,15 +35,15 @@ def canonical_url(url: str | Column) -> Column:
 
 
 def _header(headers: Column, name: str) -> Column:
-    return F.element_at(F.map_from_entries(F.transform(F.map_entries(headers), lambda e: F.struct(F.lower(e["key"]), e["value"]))), name)
+    """The value of the first header of this name, in any letter case; captures may repeat a name."""
+    return F.try_element_at(F.filter(F.map_entries(headers), lambda e: F.lower(e["key"]) == name), F.lit(1))["value"]
 
 
 def resolve_revisits(records: DataFrame, period: str = "1 day") -> DataFrame:
     """One row per revisit: record_id, url, fetched_at, refers_to, outcome, headers, payload_digest.
 
     `records` has the columns `REQUIRED`; `kind` is `response` or `revisit`,
-    `headers` a map whose keys differ by more than case, and other columns are
-    ignored. Of responses at the same time the one with the largest record_id
+    `headers` a map, and other columns are ignored. Of responses at the same time the one with the largest record_id
     counts; one at the revisit's own time is not earlier.
 
     Outcomes: `resolved`; `changed` if ETags, modification times or digests that

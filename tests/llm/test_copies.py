@@ -36,6 +36,8 @@ def test_later_batches_meet_the_index(table, index):
     assert later.columns == ["doc_id", "text", "digest"]
     assert [r.doc_id for r in later.collect()] == [4]
     assert drop_copies(table(SCHEMA, []), index).count() == 0
+    without_key = table(SCHEMA, [(None, "one", ""), (None, "four", ""), (None, "five", ""), (5, "five", "")])
+    assert sorted((r.doc_id or 0, r.text) for r in drop_copies(without_key, index).collect()) == [(0, "four"), (5, "five")]
 
 
 def _groups(texts, width, percent):

@@ -47,6 +47,15 @@ def test_mix_reaches_targets(table):
     assert sorted(r.doc_id for r in mixed.collect()) == copies
 
 
+def test_mix_takes_keys_by_source(table):
+    rows = [(k % 40 if k % 7 else None, "ab"[k // 40], "w " * (1 + 9 * (k // 40)), 1) for k in range(80)]
+    docs = table("doc_id bigint, source string, text string, copies int", rows)
+    weights = table("source string, weight int", [("a", 1), ("b", 1)])
+    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
+    expected = sorted((r.doc_id or -1, r.source) for r in repetitions(sizes, weights).collect() for _ in range(r.copies))
+    assert sorted((r.doc_id or -1, r.source) for r in mix(docs, weights).collect()) == expected
+
+
 def test_mix_of_nothing(table):
     docs = table(SCHEMA, [])
     assert mix(docs, cycling_weights(docs, "source", [1])).count() == 0
