@@ -64,8 +64,8 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     Cells are not trimmed; the empty string and the usual missing-value tokens
     read as NULL; a blank header becomes `Unnamed: <i>` and a repeated one
     gets `.1`, `.2`…; dates stay text. Short records end in NULLs; a record
-    with more fields than the header is an error, as is a line break in the
-    header unless `multi_line` is set.
+    with more fields than the header is an error, as is a line break inside
+    quotes unless `multi_line` is set.
     """
     reader = (
         spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
@@ -82,11 +82,16 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
             raise ValueError(f"the header of {path} has a line break: read it with multi_line=True")
     if not names:
         return reader.csv(path)
-    places = [f"c{i}" for i in range(len(names) + 1)]
-    fields = reader.schema(", ".join(f"{p} string" for p in places)).csv(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    if not multi_line and not spark.read.text(path).where(quotes % 2 == 1).isEmpty():
+        raise ValueError(f"{path} has line breaks inside quotes: read it with multi_line=True")
+    places = [f"c{i}" for i in range(len(names))]
+    schema = ", ".join(f"{p} string" for p in [*places, "_record"])
+    fields = reader.option("columnNameOfCorruptRecord", "_record").schema(schema).csv(path)  # set where the number of fields differs
+    unquoted = F.regexp_replace("_record", r'"(?:[^"]|"")*+"', "")
     too_long = F.raise_error(F.lit(f"a record of {path} has more fields than the header")).cast("string")
-    checked = F.when(F.col(places[-1]).isNull(), F.col(places[0])).otherwise(too_long)
-    raw = fields.select(checked, *places[1:-1]).toDF(*names)
+    checked = F.when(F.size(F.split(unquoted, ",")) > len(names), too_long).otherwise(F.col(places[0]))
+    raw = fields.select(checked, *places[1:]).toDF(*names)
     missing = [F.when(col(c).isin(*NA_TOKENS) | (col(c) == ""), None).otherwise(col(c)).alias(c) for c in raw.columns]
     return infer_types(raw.select(*missing))
 

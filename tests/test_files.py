@@ -103,3 +103,15 @@ def test_single_purpose_operators(spark):
     assert sorted(r["v"] for r in impute_mean(df).collect()) == [1.0, 2.0, 2.0, 3.0]
     assert impute_mean(df).where(F.col("t").isNull()).count() == 1
     assert impute_mode(df).where(F.col("t") == "x").count() == 3
+
+
+@pytest.mark.parametrize(("text", "problem"), [("a,b\n1,2\n3,4,,5\n", "more fields"), ('a,b\n1,"x\ny"\n', "multi_line")])
+def test_records_that_do_not_fit_are_refused(spark, tmp_path, text, problem):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(Exception, match=problem):
+        read_csv(spark, str(tmp_path / "a.csv")).collect()
+
+
+def test_commas_in_quotes_are_no_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b,c\n"1,2,3,4,""5"""\nx,y,z\n')
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "a.csv")).collect())) == [('1,2,3,4,"5"', None, None), ("x", "y", "z")]

@@ -157,6 +157,15 @@ def test_dates_after_2262_are_read(spark):
     assert dt.date(9999, 12, 31) in {r.ts.date() for r in cells if r.ts}
 
 
+def test_days_outside_the_calendar_stay_numbers(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook_bytes())) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b"44001", b"20240115"))
+    cells = workbook_cells(spark.createDataFrame([(1, "a.xlsx", bytearray(buf.getvalue()))], "file_id long, file_name string, content binary")).collect()
+    assert 20240115.0 in {r.number for r in cells} and dt.date(2020, 6, 18) in {r.ts.date() for r in cells if r.ts}
+
+
 def test_exports_make_one_monthly_series(spark, tmp_path):
     rows = [
         ("North.old.csv", 1, "Order Date,Sales\n01/02/2024,5\n", 1),  # replaced by a later file of the same stem
