@@ -67,6 +67,7 @@ def find_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
 
 def drop_copies(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with one row of each text that the index did not hold for another document."""
-    kept = find_copies(docs, index, key, text).where("kept").select(F.col(key).alias("_key"), F.col("text_sha256").alias("_digest")).distinct()
-    one_each = docs.withColumn("_digest", text_digest(text)).join(kept.withColumnRenamed("_digest", "_kept"), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_kept")))
-    return one_each.dropDuplicates([key, "_digest"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    row_key = F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_key")
+    kept = find_copies(docs, index, key, text).where("kept").select(row_key, F.col("text_sha256").alias("_digest")).distinct()
+    one_each = docs.select("*", row_key, text_digest(text).alias("_digest")).join(kept, ["_key", "_digest"]).dropDuplicates(["_key", "_digest"])
+    return one_each.select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 PIECES = "array<struct<piece int, start bigint, length bigint, ids binary>>"
 #: Words whose ids a worker remembers, twice over (see `WordTokenizer`).
-REMEMBERED_WORDS = 400_000
-TEXTS_AT_ONCE = 2000
+REMEMBERED_WORDS = 250_000
+TEXTS_AT_ONCE = 1000
 
 # Letters, then ASCII punctuation up to the end.
 _PLAIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-/:-@\[-`{-~]*)")
@@ -72,6 +72,10 @@ class WordTokenizer:
             found[k] = young[run] = young[m[1].lower()] + self._marks(m[2]) if m else self._encode(run)
         return found
 
+    def rest(self) -> None:
+        """Keep only the young generation while the worker waits for its next task."""
+        self._old = {}
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts on end, and where each text's ids start (null: no ids)."""
         runs = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
@@ -117,6 +121,7 @@ def pieces(text: str | Column, tokenizer_file: str, end_id: int, longest: int) -
                 ids, starts = tokenizer.encode(texts.slice(at, TEXTS_AT_ONCE))
                 found.append(pa.array([cut(np.concatenate([ids[a:b], last]), longest) for a, b in itertools.pairwise(starts)], kind))
             yield pa.concat_arrays(found)
+        tokenizer.rest()
 
     # Unfolding the pieces would otherwise make Spark tokenize twice, first to drop texts without any.
     return F.arrow_udf(run, PIECES).asNondeterministic()(text)
