@@ -73,8 +73,9 @@ class WordTokenizer:
         return found
 
     def rest(self) -> None:
-        """Keep only the young generation while the worker waits for its next task."""
-        self._old = {}
+        """Give memory back while the worker waits for its next task."""
+        self._young, self._old = {}, {}
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts on end, and where each text's ids start (null: no ids)."""
