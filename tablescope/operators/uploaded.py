@@ -52,7 +52,8 @@ class Uploads:
     """The decoded uploads: per-file status, per-column facts and present cells.
 
     `typed` holds the cells with their column's kind once they have been
-    typed (see `typed_cells`), `sheets` the workbooks' cells as decoded.
+    typed (see `typed_cells`), `sheets` the workbooks' cells and `records` the
+    CSV files' records as decoded.
     """
 
     files: DataFrame
@@ -60,6 +61,7 @@ class Uploads:
     cells: DataFrame
     typed: DataFrame | None = None
     sheets: DataFrame | None = None
+    records: DataFrame | None = None
 
 
 def csv_status(records: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def decode(uploads: DataFrame, keep: bool = True, readers: tuple[str, ...] = ("c
         "file_id", "position", "name", kind.alias("kind"),
         F.coalesce(F.col("n_present"), F.lit(0)).cast("bigint").alias("n_present"), "n_rows",
     )
-    u = Uploads(files, columns, cells, sheets=wcells)
+    u = Uploads(files, columns, cells, sheets=wcells, records=records)
     if keep:
         # Every report reads the typed cells several times: type them once.
         u.typed = materialize(_typed(u), "upload-typed-cells")

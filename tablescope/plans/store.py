@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.dates import ISO_FORMAT, parse_with
 from tablescope.functions.kinds import col, nan_as_null
-from tablescope.operators import charts, cleaning, profile, quality
+from tablescope.operators import charts, cleaning, dependencies, profile, quality
+from tablescope.operators.standard_values import standard_values as find_standard_values, with_standard_values
 from tablescope.operators.stats import scan_columns
 from tablescope.plans.sql_forms import clean_sql, column_profile_sql, quality_report_sql, sql as _sql
-from tablescope.session import output_root
-from tablescope.sources.sinks import write_csv_folder
+from tablescope.session import materialize, output_root
+from tablescope.sources.sinks import write_csv_folder, write_parquet
 from tablescope.sources.tables import read_table
 
 TABLE = "shop_orders"
@@ -570,3 +571,74 @@ def filter_orders_by_calendar(
     df = store(spark, data_dir).withColumn("_ts", parse_with("order_date", ISO_FORMAT))
     kept = filter_calendar(df.where(F.col("_ts").isNotNull()), "_ts", list(years), list(months), list(weekdays))
     return kept.select("row_id", F.col("_ts").cast("date").alias("order_day"))
+
+
+# ---------------------------------------------------------------- corrections and rules
+
+_STORE_COLUMNS = [
+    "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment", "city", "state", "region",
+    "category", "sub_category", "product_name", "sales", "quantity", "discount", "profit", "loaded_at",
+]
+
+
+def _dependency_sql(a: str, b: str) -> str:
+    return (
+        f"SELECT '{a}' AS determinant, '{b}' AS dependent, coalesce(sum(n), 0)::BIGINT AS n_rows, count(*) AS n_values, "
+        f"coalesce(sum(n - most), 0)::BIGINT AS n_violations FROM (SELECT sum(n) AS n, max(n) AS most FROM "
+        f"(SELECT {a} AS a, {b} AS b, count(*) AS n FROM d WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY ALL) GROUP BY a)"
+    )
+
+
+COLUMN_DEPENDENCIES_SQL = _sql(
+    "WITH d AS MATERIALIZED (SELECT DISTINCT "
+    + ", ".join(f"NUM({c}) AS {c}" if c in ("sales", "discount", "profit") else c for c in _STORE_COLUMNS)
+    + " FROM shop_orders)\n"
+    + "\nUNION ALL ".join(_dependency_sql(a, b) for a in _STORE_COLUMNS for b in _STORE_COLUMNS if a != b)
+)
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two columns of the export, whether one determines the other and how many rows break that rule."""
+    return dependencies.column_dependencies(store(spark, data_dir))
+
+
+def standard_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values that are not in standard form; the corrected export is published with its quality before and after."""
+    root = output_root(spark)
+    orders = store(spark, data_dir)
+    found = materialize(find_standard_values(orders, ["order_date", "ship_date"]), "standard-values")
+    corrected = f"{root}/standardized_{TABLE}"
+    write_parquet(with_standard_values(orders, found), corrected)
+    before, after = (
+        quality.quality_report(rows).withColumn("table_version", F.lit(label)) for label, rows in (("before", orders), ("after", spark.read.parquet(corrected)))
+    )
+    write_csv_folder(before.unionByName(after), f"{root}/quality_report_standardized_{TABLE}")
+    return found
+
+
+SALES_AGAINST_TARGETS_SQL = _sql(r"""
+WITH o AS (
+  SELECT state, NUM(sales) AS v,
+         year(CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?')
+                   THEN try_cast(order_date AS TIMESTAMP) END) AS year
+  FROM shop_orders),
+y AS (SELECT unnest(generate_series(min(year), max(year)))::INT AS year FROM o),
+t AS (SELECT state, year, sum(v) AS total FROM o WHERE year IS NOT NULL GROUP BY ALL)
+SELECT s.State AS state, y.year, s.Target AS target, coalesce(t.total, 0)::DOUBLE AS total,
+       CASE WHEN s.Target <> 0 THEN coalesce(t.total, 0)::DOUBLE / s.Target END AS attainment
+FROM territories s CROSS JOIN y LEFT JOIN t ON t.state = s.State AND t.year = y.year
+""")
+
+
+def sales_against_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's sales per year against its yearly target, for every year from the first order to the last."""
+    orders = nan_as_null(store(spark, data_dir).select("state", "order_date", "sales"))
+    per_year = orders.select("state", F.year(parse_with("order_date", ISO_FORMAT)).alias("year"), "sales").where("year is not null")
+    totals = materialize(per_year.groupBy("state", "year").agg(F.sum("sales").alias("total")), "state-years")
+    years = totals.agg(F.min("year").alias("first"), F.max("year").alias("last")).first()
+    calendar = F.sequence(F.lit(years["first"]).cast("int"), F.lit(years["last"]).cast("int"))
+    targets = read_table(spark, data_dir, "territories").select(F.col("State").alias("state"), F.col("Target").cast("bigint").alias("target"), F.explode(calendar).alias("year"))
+    total = F.coalesce("total", F.lit(0.0))
+    return targets.join(totals, ["state", "year"], "left").select(
+        "state", "year", "target", total.alias("total"), F.when(F.col("target") != 0, total / F.col("target")).alias("attainment")
+    )

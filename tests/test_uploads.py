@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import uploaded
 from tablescope.operators import uploaded_cleaning as cleaning
+from tablescope.operators.upload_versions import version_changes
 from tablescope.plans import uploads as plans
 from tablescope.sources.published import publish_csv
 from tablescope.sources.uploads import csv_records, workbook_cells
@@ -185,3 +186,26 @@ def test_exports_make_one_monthly_series(spark, tmp_path):
     got = {r.month_end: r.total for r in plans.uploads_monthly_sales(spark, str(tmp_path)).collect()}
     assert {m: t for m, t in got.items() if t} == {dt.date(2020, 6, 30): 19.5, dt.date(2024, 1, 31): 5.0, dt.date(2024, 2, 29): 20.0, dt.date(2024, 4, 30): 3.0}
     assert len(got) == 47
+
+
+def test_version_changes(spark):
+    book = workbook_bytes()
+    files = [
+        (1, "a.csv", 1, b"x,y\n1,2\n1,2\n3,4\n"),
+        (2, "a.csv", 2, b'x,y\n3,"4"\n1,2\n,\n 3,4\n5\n'),
+        (3, "a.csv", 2, b"x,z\n5,\n1,2\n 3,4\n3,4\n"),
+        (4, "a.csv", 3, b"x\n1,2\n"),  # unreadable, so no version
+        (5, "A.csv", 4, b"x,y\n"),
+        (6, "b.xlsx", 1, book), (7, "b.xlsx", 2, book),
+        (8, "c.csv", 1, b"p,p\n1,1\n"), (9, "c.csv", 2, b"p,p.1\n"),
+    ]
+    uploads = spark.createDataFrame(
+        [(i, n, dt.datetime(2024, 1, d), bytearray(b)) for i, n, d, b in files], "file_id bigint, file_name string, uploaded_at timestamp_ntz, content binary"
+    )
+    report, rows = version_changes(uploaded.decode(uploads))
+    assert sorted(tuple(r) for r in report.collect()) == [
+        (2, "a.csv", 1, False, 2, 2, 1), (3, "a.csv", 2, True, 4, 0, 0), (7, "b.xlsx", 6, False, 3, 0, 0), (9, "c.csv", 8, True, 0, 0, 1),
+    ]
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        (2, "added", '[" 3","4"]', 1), (2, "added", '["5"]', 1), (2, "removed", '["1","2"]', 1), (9, "removed", '["1","1"]', 1),
+    ]
