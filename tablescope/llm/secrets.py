@@ -2,8 +2,10 @@
 
 The lexer reads `name = "literal"`, `name: literal`, `"name": "literal"` and
 `export NAME=literal` as source code, configuration files and shell scripts
-write them. A name assigned to another name takes over its literal, so
-`k = "..."; password = k` marks the literal, too. A literal counts as a secret
+write them, with types, subscripts, string prefixes, escapes, strings over
+several lines and indented blocks. A call is no literal. A name assigned to
+another name takes over its literal, so `k = "..."; password = k` marks the
+literal, too, in either order. A literal counts as a secret
 when its name and its own look together score high enough; one of several words
 only when its name alone does, as that of a passphrase.
 """
@@ -32,8 +34,21 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _PAIR = re.compile(
-    r"""(?<![A-Za-z0-9_.-])["']?([A-Za-z_][A-Za-z0-9_.-]*+)["']?[\x20\t]*+(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+"""
-    r"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"'`,;(){}\[\]<>]+))"""
+    r"""
+    (?<![A-Za-z0-9_.-])["']?(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)["']?(?:\]|\[\d*+\])?[\x20\t]*+  # also in a subscript, or an array's
+    (?::[\x20\t]*+[A-Za-z_][\w.,|\[\]\x20\t]*+(?==(?!=)))?                                  # its type
+    (?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*+
+    (?:
+        (?:[rbuf]{1,2}(?=["']))?(?:
+            \"{3}(?P<long>(?:[^"\\]++|\\.|"(?!""))*+)"{3} | '{3}(?P<long_single>(?:[^'\\]++|\\.|'(?!''))*+)'{3}
+            | "(?P<double>(?:[^"\\\n]++|\\[^\n])*+)" | '(?P<single>(?:[^'\\\n]++|\\[^\n])*+)' | `(?P<template>[^`\n]*+)`
+            | "(?P<path>[^"\n]*+)" | '(?P<path_single>[^'\n]*+)'                                # ends in a backslash
+        )
+        | [|>][+-]?[\x20\t]*+\n(?P<indent>[\x20\t]++)(?P<block>[^\n]++(?:\n(?P=indent)[^\n]++)*+)
+        | (?P<bare>[^\s"'`,;(){}\[\]<>|]++)(?![(\[])                                          # neither a call nor a lookup
+    )
+    """,
+    re.VERBOSE | re.DOTALL,
 )
 #: Parts of names, and how strongly each suggests a secret.
 SENSITIVE_NAMES = {
@@ -61,15 +76,35 @@ def literal_score(literal: str, spaces: bool = False) -> float:
     return bits - 3 + 0.5 * (kinds - 1)
 
 
+def _named_constant(name: str, names: dict[str, str], literals: dict[str, tuple[int, int]]) -> tuple[int, int] | None:
+    """The literal behind a name that may stand for other names; names on the way then lead there directly."""
+    passed = {}
+    while name in names and name not in passed:
+        passed[name] = None
+        name = names[name]
+    names.update((p, name) for p in passed if p != name)
+    return literals.get(name)
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """Spans of the literals that sensitive names hold, directly or through other names."""
-    found: dict[tuple[int, int], float] = {}
-    values: dict[str, tuple[int, int]] = {}
+    """Spans of the literals that sensitive names hold, directly or through other names, defined before or after."""
+    pairs: list[tuple[str, tuple[int, int], str | None]] = []
+    literals: dict[str, tuple[int, int]] = {}
+    names: dict[str, str] = {}
     for m in _PAIR.finditer(text):
-        group = next(g for g in (2, 3, 4) if m[g] is not None)
-        span = values.get(m[4], m.span(4)) if group == 4 else m.span(group)
-        values[m[1]] = span
-        found[span] = max(found.get(span, 0.0), name_score(m[1]))
+        name, bare, span = m["name"], m["bare"], m.span(m.lastgroup)
+        if bare in literals:
+            span, bare = literals[bare], None
+        pairs.append((name, span, bare))
+        if bare is None:
+            literals[name] = span
+        elif name not in literals:
+            names[name] = bare
+    found: dict[tuple[int, int], float] = {}
+    for name, span, bare in pairs:
+        if bare is not None:
+            span = _named_constant(bare, names, literals) or span
+        found[span] = max(found.get(span, 0.0), name_score(name))
     return sorted(
         span for span, score in found.items()
         if score > 0 and score + literal_score(text[slice(*span)], spaces=score >= LEAST_SCORE) >= LEAST_SCORE
