@@ -10,6 +10,9 @@ Only the surroundings of shingles that some template has are cut into windows.
 
 Notices of related licences share most of their words. Where matches overlap,
 the one whose template is contained most fully is reported.
+
+Tags such as `SPDX-License-Identifier: MIT` are too short for shingles. They
+have a fixed form and are read as they stand.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +79,7 @@ for _terms, _title in [
 def _sentences(name: str) -> list[str]:
     """How texts say that they are under a licence, in at least five words."""
     said = [f"{verb} under {terms}{name}" for verb in ("licensed", "released", "distributed", "available") for terms in ("", "the terms of ")]
+    said.append(f"covered by {name}")
     return [s if len(re.findall(r"[A-Za-z0-9]+", s)) >= WIDTH else f"is {s}" for s in said]
 
 
@@ -114,6 +119,29 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
 
+#: The headings of full licence texts.
+TITLES = [
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED"),
+]
+NOTICES += TITLES
+
+_ID = r"[A-Za-z0-9][A-Za-z0-9.+-]*[A-Za-z0-9+]"
+_SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*(\(*{_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{_ID}\)*)*)")
+_FIELD = re.compile(rf"^[ \t]*[\"']?[Ll]icen[sc]e[\"']?[ \t]*[:=][ \t]*[\"']?({'|'.join(sorted(map(re.escape, NAMES), key=len, reverse=True))})(?![\w.+-]*\w|[ \t]+\w)", re.MULTILINE)
+
+
+def license_tags(text: str) -> list[dict]:
+    """SPDX tags with their whole expression, and lines such as `License: MIT` that hold a known identifier alone."""
+    found = [m for tag in (_SPDX_TAG, _FIELD) for m in tag.finditer(text)]
+    return [{"license": m[1], "start": m.start() + len(m[0]) - len(m[0].lstrip()), "end": m.end(), "containment": 1.0} for m in found]
+
 
 class Scanner:
     """Looks for `templates`, pairs of a name and a text of five words or more."""
@@ -246,14 +274,22 @@ def _scanner(templates: tuple[tuple[str, str], ...] | None) -> Scanner:
 
 
 def license_notices(text: str | Column, templates: list[tuple[str, str]] | None = None) -> Column:
-    """An array column of the type `MATCHES`; empty for null and for texts of fewer than five words."""
+    """An array column of the type `MATCHES`; empty for null and for texts without a notice. Tags are read only without `templates`."""
     looked_for = None if templates is None else tuple(templates)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("containment", pa.float64())]))
         scanner = _scanner(looked_for)
+
+        def read(texts: pa.Array) -> pa.Array:
+            found = scanner.scan(texts)
+            if looked_for is None:
+                for k in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, "[Ll]icen[sc]e[\\w-]*[\"']?[ \\t]*[:=]|SPDX-License-Identifier:"), False)):
+                    found[k] = sorted(found[k] + license_tags(texts[int(k)].as_py()), key=lambda m: (m["start"], m["end"]))
+            return pa.array(found, kind)
+
         for texts in batches:
-            yield by_slices(lambda part: pa.array(scanner.scan(part), kind), texts)
+            yield by_slices(read, texts)
 
     return F.arrow_udf(run, MATCHES)(text)
 
