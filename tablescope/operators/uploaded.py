@@ -337,12 +337,15 @@ def id_like(name: Column) -> Column:
     return out
 
 
-def chart_recommendations(u: Uploads) -> DataFrame:
-    """Per readable upload, on its standard column names: roles and the eight chart suggestions."""
+def chart_recommendations(u: Uploads, stats: DataFrame | None = None) -> DataFrame:
+    """Per readable upload, on its standard column names: roles and the eight chart suggestions.
+
+    `stats` spares a pass where `column_stats` are at hand.
+    """
     std = u.files.where(F.col("status") == "ok").select(
         "file_id", F.posexplode("std_names").alias("position", "std_name")
     )
-    s = column_stats(u).join(std, ["file_id", "position"])
+    s = (column_stats(u) if stats is None else stats).join(std, ["file_id", "position"])
     numeric = F.col("kind").isin(*NUMERIC_KINDS) & ~id_like(F.col("std_name"))
     text = (F.col("kind") == "string") & ~id_like(F.col("std_name"))
     is_date = (F.col("kind").isin("string", "timestamp")) & (F.col("n_dates") > DATE_SHARE * F.col("n_rows")) & (
