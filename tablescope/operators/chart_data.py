@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.kinds import col
 from tablescope.operators import charts
-from tablescope.operators.profile import CHART_TYPES, Roles, infer_roles, recommend_charts
+from tablescope.operators.profile import CHART_REASONS, CHART_TYPES, Roles, infer_roles, recommend_charts
 from tablescope.operators.stats import TableStats
 
-LONG_SCHEMA = "chart string, x string, y string, label string, value double"
+LONG_SCHEMA = "chart string, reason string, x string, y string, series string, label string, at double, value double"
+BOX_FIGURES = ["n", "q1", "median", "q3", "lower", "upper", "n_outliers"]
 HISTOGRAM_BINS = 30
 HEATMAP_BINS = 10
 
@@ -44,7 +45,7 @@ def chart_data(
     if chart == "box":
         return charts.box_stats(df, x, y) if x and y else None
     if chart == "scatter":
-        return charts.ols_trend(df, x, y) if x and y else None
+        return charts.fitted_points(df, x, y, []) if x and y else None
     if chart == "histogram":
         return charts.histogram(df, x, bins or HISTOGRAM_BINS) if x else None
     if chart == "pie":
@@ -54,46 +55,44 @@ def chart_data(
     raise ValueError(f"unknown chart {chart!r}")
 
 
+def _marks(chart: str, x: str, data: DataFrame) -> DataFrame:
+    """What a chart draws as `(series, label, at, value)`; `at` is the place on a numeric x axis."""
+    if chart in ("line", "area"):
+        marks = [("sum", F.col("month_end"), None, F.col("total"))]
+    elif chart == "bar":
+        marks = [("sum", col(x), None, F.col("sum"))]
+    elif chart == "box":
+        marks = [(figure, col(x), None, F.col(figure)) for figure in BOX_FIGURES]
+    elif chart == "scatter":
+        marks = [("point", None, F.col("x"), F.col("y")), ("trend", None, F.col("x"), F.col("fitted"))]
+    elif chart == "histogram":
+        marks = [("count", F.col("bin"), F.col("lo"), F.col("n"))]
+    elif chart == "pie":
+        marks = [("share", col(x), None, F.col("share"))]
+    else:
+        marks = [("count", F.concat_ws(",", "x_bin", "y_bin"), None, F.col("n"))]
+
+    def as_type(c: Column | None, kind: str) -> Column:
+        return (F.lit(None) if c is None else c).cast(kind)
+
+    return data.select(F.inline(F.array(*(
+        F.struct(F.lit(series).alias("series"), as_type(label, "string").alias("label"), as_type(at, "double").alias("at"), as_type(value, "double").alias("value"))
+        for series, label, at, value in marks
+    ))))
+
+
 def all_chart_data(df: DataFrame) -> DataFrame:
-    """All eight charts over their default columns as one long table `(chart, x, y, label, value)`."""
+    """All eight charts over their default columns as one long table, with the reason for each.
+
+    Charts without usable columns are left out.
+    """
     roles, stats = infer_roles(df)
-    parts = []
+    out = df.sparkSession.createDataFrame([], LONG_SCHEMA)
     for chart, x, y in recommend_charts(roles):
         data = chart_data(df, chart, roles=roles, stats=stats)
-        if data is None:
-            continue
-        tag = [F.lit(chart).alias("chart"), F.lit(x).cast("string").alias("x"), F.lit(y).cast("string").alias("y")]
-        if chart in ("line", "area"):
-            long = data.select(*tag, F.col("month_end").cast("string").alias("label"), F.col("total").cast("double").alias("value"))
-        elif chart == "bar":
-            long = data.select(*tag, col(x).cast("string").alias("label"), F.col("sum").cast("double").alias("value"))
-        elif chart == "box":
-            stats_cols = ["n", "q1", "median", "q3", "lower", "upper", "n_outliers"]
-            long = data.select(
-                *tag,
-                F.inline(F.array(*[F.struct(F.concat(col(x).cast("string"), F.lit(f" {s}")).alias("label"),
-                                            F.col(s).cast("double").alias("value")) for s in stats_cols])),
-            )
-        elif chart == "scatter":
-            long = data.select(
-                *tag,
-                F.inline(F.array(*[F.struct(F.lit(s).alias("label"), F.col(s).cast("double").alias("value"))
-                                   for s in ("n", "slope", "intercept", "r2")])),
-            )
-        elif chart == "histogram":
-            long = data.select(*tag, F.col("bin").cast("string").alias("label"), F.col("n").cast("double").alias("value"))
-        elif chart == "pie":
-            long = data.select(*tag, col(x).cast("string").alias("label"), F.col("share").cast("double").alias("value"))
-        else:
-            long = data.select(
-                *tag, F.concat_ws(",", "x_bin", "y_bin").alias("label"), F.col("n").cast("double").alias("value")
-            )
-        parts.append(long)
-    if not parts:
-        return df.sparkSession.createDataFrame([], LONG_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        if data is not None:
+            known = [F.lit(v).cast("string").alias(n) for n, v in (("chart", chart), ("reason", CHART_REASONS[chart]), ("x", x), ("y", y))]
+            out = out.unionByName(_marks(chart, x, data).select(*known, "*"))
     return out
 
 

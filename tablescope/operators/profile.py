@@ -32,6 +32,17 @@ DATE_SHARE = 0.3
 # The cardinality rule prefers categories with at most this many distinct values.
 CATEGORY_MAX_DISTINCT = 50
 CHART_TYPES = ["line", "area", "bar", "box", "scatter", "histogram", "pie", "heatmap"]
+# What each chart is good for.
+CHART_REASONS = {
+    "line": "a measure month by month",
+    "area": "how much each month adds",
+    "bar": "groups side by side",
+    "scatter": "whether two measures move together",
+    "histogram": "which values are common",
+    "pie": "how often each group occurs",
+    "box": "spread and outliers within groups",
+    "heatmap": "where two measures meet most often",
+}
 
 KINDS_SCHEMA = "name string, position int, kind string, id_like boolean"
 PROFILE_SCHEMA = (

@@ -8,26 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.dates import DATE_FORMATS, parse_with
+from tablescope.operators.chart_data import BOX_FIGURES, HEATMAP_BINS, HISTOGRAM_BINS
 from tablescope.operators.charts import box_stats
-from tablescope.operators.profile import DATE_SHARE
+from tablescope.operators.profile import CHART_REASONS, DATE_SHARE
 from tablescope.operators.uploaded import NUMERIC_KINDS, chart_recommendations, column_stats, id_like
 from tablescope.operators.uploaded_cleaning import CleanedUploads
 from tablescope.session import Scratch
 
-REASONS = {
-    "line": "a measure month by month",
-    "area": "how much each month adds",
-    "bar": "groups side by side",
-    "scatter": "whether two measures move together",
-    "histogram": "which values are common",
-    "pie": "how often each group occurs",
-    "box": "spread and outliers within groups",
-    "heatmap": "where two measures meet most often",
-}
-HISTOGRAM_BINS = 30
-HEATMAP_BINS = 10
-BOX_FIGURES = ["n", "q1", "median", "q3", "lower", "upper", "n_outliers"]
-
 
 def _starting_columns(stats: DataFrame, roles: DataFrame) -> DataFrame:
     """(file_id, chart, x, y): positions and names of the columns that each chart of each file starts with.
@@ -64,7 +51,7 @@ def _starting_columns(stats: DataFrame, roles: DataFrame) -> DataFrame:
         "box": (at(groups, 1), at(numbers, 1)),
         "heatmap": (F.when(F.size(pair) > 1, at(pair, 1)), at(pair, 2)),
     }
-    rows = F.array(*(F.struct(F.lit(c).alias("chart"), F.lit(REASONS[c]).alias("reason"), x.alias("x"), y.cast(stats.select(column.alias("c")).schema["c"].dataType).alias("y")) for c, (x, y) in charts.items()))
+    rows = F.array(*(F.struct(F.lit(c).alias("chart"), F.lit(CHART_REASONS[c]).alias("reason"), x.alias("x"), y.cast(stats.select(column.alias("c")).schema["c"].dataType).alias("y")) for c, (x, y) in charts.items()))
     return lists.join(roles, "file_id", "left").select("file_id", F.inline(rows))
 
 
