@@ -8,6 +8,7 @@ import pytest
 from tablescope.llm.components import components
 from tablescope.llm.exact_dedup import DigestIndex, drop_copies, find_copies
 from tablescope.llm.jaccard_join import one_of_each_group, similar_groups
+from tablescope.llm.key_joins import rows_with, rows_without, with_mark
 
 SCHEMA = "doc_id bigint, text string, digest string"
 
@@ -96,3 +97,15 @@ def test_components(spark, table, coalesced):
     got = [(r.node, r.component) for r in components(table("a bigint, b bigint", links)).collect()]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
     assert sorted(got) == sorted((x, least[x]) for x in linked)
+
+
+def test_texts_of_other_keys_stay_where_they_are_read(table):
+    docs = table("doc_id int, text string", [(k, f"text {k}") for k in [*range(3000), 7, None]])
+    keys = table("id bigint", [(7,), (7,), (2999,), (9_000_000,), (None,)])
+    marked = {r.doc_id for r in with_mark(docs, "doc_id", keys).where("_marked").collect()}
+    assert {7, 2999} <= marked and None not in marked
+    assert len(marked) < 100
+    assert sorted(r.doc_id for r in rows_with(docs, "doc_id", keys).collect()) == [7, 7, 2999]
+    rest = rows_without(docs, "doc_id", keys)
+    assert rest.columns == docs.columns
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in rest.collect()) == [-1, *(k for k in range(2999) if k != 7)]
