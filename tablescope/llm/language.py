@@ -224,18 +224,17 @@ def _has_letters(text: Column, n: int) -> Column:
     return F.coalesce(text.rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{n}}}"), F.lit(False))
 
 
-def least_score(network: Network, held_out: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang", per_language: int = 250) -> float:
+def least_score(network: Network, held_out: DataFrame, text: str = "text", label: str = "lang") -> float:
     """The score below which a text is in none of the network's languages.
 
-    It lies halfway between an even guess and the lowest score of labelled
-    texts that the network was not trained on, at most `per_language` of each
-    language. Without such texts, or with fewer than two languages to choose
-    from, nothing can be told and it is 0.
+    It lies halfway between an even guess and the lowest score of all labelled
+    texts that the network was not trained on. Without such texts, or with
+    fewer than two languages to choose from, nothing can be told and it is 0.
     """
     if len(network.languages) < 2:
         return 0.0
-    sample = labelled_sample(held_out, key, text, label, per_language).where(_has_letters(F.col(text), LEAST_LETTERS))
-    lowest = sample.select(language(network, text)["score"].alias("score")).agg(F.min("score")).first()[0]
+    labelled = held_out.where(F.col(label).isNotNull() & _has_letters(F.col(text), LEAST_LETTERS))
+    lowest = labelled.select(language(network, text)["score"].alias("score")).agg(F.min("score")).first()[0]
     return 0.0 if lowest is None else (lowest + 1 / len(network.languages)) / 2
 
 
