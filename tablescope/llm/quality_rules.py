@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.llm.key_joins import rows_with, with_mark
 from tablescope.llm.vectors import summed
 from tablescope.llm.words import AS_WRITTEN, SPACES, byte_slices, located_words, mix, slice_sums, text_bytes
 from tablescope.session import Scratch
@@ -57,6 +58,17 @@ def run_counts(docs: DataFrame, text: str) -> np.ndarray:
     return summed(docs.select(text), BUCKETS, add)
 
 
+def _trusted_counts(docs: DataFrame, ids: DataFrame, key: str, text: str) -> np.ndarray:
+    """`run_counts` of the documents listed in `ids`, counted where they are read.
+
+    A mark picks them and a few others; those are found by key alone, and their counts are taken off again.
+    """
+    marked = with_mark(docs, key, ids).where("_marked")
+    others = marked.select(key).join(ids, F.col(key) == F.col("_trusted"), "left_anti").distinct()
+    others = Scratch(docs.sparkSession, "others").keep(others, "keys")
+    return run_counts(marked, text) - run_counts(rows_with(docs, key, others), text)
+
+
 def log_ratios(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     """Per bucket, the logarithm of its share in trusted text over its share in the corpus.
 
@@ -128,13 +140,13 @@ def judged(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     middle one. Without such documents only the fixed rules count. Null texts
     have no words.
     """
-    ids = trusted.select(F.col(key).alias("_trusted")).where("_trusted is not null").distinct()
+    scratch = Scratch(docs.sparkSession, "quality")
+    ids = scratch.keep(trusted.select(F.col(key).alias("_trusted")).where("_trusted is not null").distinct(), "trusted")
     held_out = F.pmod(F.xxhash64("_trusted"), F.lit(5)) == 0
-    counted = docs.join(ids.where(~held_out), F.col(key) == F.col("_trusted"), "left_semi")
-    ratios = log_ratios(run_counts(counted, text), run_counts(docs, text)).astype(np.float32)
+    ratios = log_ratios(_trusted_counts(docs, ids.where(~held_out), key, text), run_counts(docs, text)).astype(np.float32)
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     found = docs.select(key, _described(text, ratios).alias("_d")).select(key, "_d.*").withColumn("base_failed", base_failed)
-    found = Scratch(docs.sparkSession, "quality").keep(found, "scores")
+    found = scratch.keep(found, "scores")
     good = found.where("not base_failed").join(ids.where(held_out), F.col(key) == F.col("_trusted"), "left_semi")
     low, middle = good.agg(F.percentile_approx("score", [0.01, 0.5], 10_000)).first()[0] or (float("-inf"), 0.0)
     least = F.lit(2 * low - middle)

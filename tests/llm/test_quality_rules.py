@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from tablescope.llm.quality_rules import judged
+from tablescope.llm.quality_rules import _trusted_counts, judged, run_counts
 
 
 def _figures(text):
@@ -49,3 +49,10 @@ def test_unlike_texts_are_rejected(table):
 
 def test_judging_nothing(table):
     assert judged(table("doc_id bigint, text string", []), table("doc_id bigint", [(1,)])).count() == 0
+
+
+def test_trusted_texts_are_counted_without_a_shuffle_of_texts(table):
+    docs = table("doc_id int, text string", [(k, f"text number {k}") for k in [*range(40_000), 7, None]])
+    ids = table("_trusted bigint", [(k,) for k in range(0, 40_000, 40)] + [(7,)])
+    plain = docs.join(ids, docs.doc_id == ids._trusted, "left_semi")
+    assert (_trusted_counts(docs, ids, "doc_id", "text") == run_counts(plain, "text")).all()
