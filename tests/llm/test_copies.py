@@ -5,6 +5,8 @@ import random
 
 import pytest
 
+from tablescope.llm import components as graphs
+from tablescope.llm import key_joins
 from tablescope.llm.components import components
 from tablescope.llm.exact_dedup import DigestIndex, drop_copies, find_copies
 from tablescope.llm.jaccard_join import one_of_each_group, similar_groups
@@ -84,8 +86,10 @@ def test_similar_groups_of_nothing(table):
     assert similar_groups(table("doc_id bigint, text string", [])).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [0, graphs.LINKS_AT_ONCE])
 @pytest.mark.parametrize("coalesced", [True, False])
-def test_components(spark, table, coalesced):
+def test_components(spark, table, monkeypatch, coalesced, at_once):
+    monkeypatch.setattr(graphs, "LINKS_AT_ONCE", at_once)
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(100, 140)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(40)] + [(7, 7), (1, 2), (2, 1)]
     least = {x: x for link in links for x in link}
@@ -99,7 +103,20 @@ def test_components(spark, table, coalesced):
     assert sorted(got) == sorted((x, least[x]) for x in linked)
 
 
-def test_texts_of_other_keys_stay_where_they_are_read(table):
+def test_few_links_take_few_jobs_however_they_are_dealt(spark, table):
+    links = table("a bigint, b bigint", [(i, i + 1) for i in range(100)]).repartition(8, "a")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    spark.sparkContext.setJobGroup("few-links", "few links")
+    got = {r.component for r in components(links).collect()}
+    spark.sparkContext.setJobGroup("others", "others")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    assert got == {0}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-links")) <= 12
+
+
+@pytest.mark.parametrize("short", [-1, key_joins.BROADCAST_ROW_LIMIT])
+def test_texts_of_other_keys_stay_where_they_are_read(table, monkeypatch, short):
+    monkeypatch.setattr(key_joins, "BROADCAST_ROW_LIMIT", short)
     docs = table("doc_id int, text string", [(k, f"text {k}") for k in [*range(3000), 7, None]])
     keys = table("id bigint", [(7,), (7,), (2999,), (9_000_000,), (None,)])
     marked = {r.doc_id for r in with_mark(docs, "doc_id", keys).where("_marked").collect()}
