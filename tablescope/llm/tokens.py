@@ -105,6 +105,18 @@ def cut(ids: np.ndarray, longest: int) -> list[dict]:
     ]
 
 
+def piece_batches(batches: Iterator[pa.Array], tokenizer_file: str, end_id: int, longest: int) -> Iterator[pa.Array]:
+    """The pieces of all texts in order, some texts at a time: the ids of a whole batch would take more room than its texts."""
+    tokenizer = _worker_tokenizer(tokenizer_file)
+    last = np.array([end_id], dtype=np.uint32)
+    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
+    for texts in batches:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            ids, starts = tokenizer.encode(texts.slice(at, TEXTS_AT_ONCE))
+            yield pa.array([cut(np.concatenate([ids[a:b], last]), longest) for a, b in itertools.pairwise(starts)], kind)
+    tokenizer.rest()
+
+
 def pieces(text: str | Column, tokenizer_file: str, end_id: int, longest: int) -> Column:
     """An array column of the type `PIECES`: the text's ids and `end_id`, cut where they exceed `longest`.
 
@@ -113,16 +125,7 @@ def pieces(text: str | Column, tokenizer_file: str, end_id: int, longest: int) -
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _worker_tokenizer(tokenizer_file)
-        last = np.array([end_id], dtype=np.uint32)
-        kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]))
-        for texts in batches:
-            found = [pa.array([], kind)]
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                ids, starts = tokenizer.encode(texts.slice(at, TEXTS_AT_ONCE))
-                found.append(pa.array([cut(np.concatenate([ids[a:b], last]), longest) for a, b in itertools.pairwise(starts)], kind))
-            yield pa.concat_arrays(found)
-        tokenizer.rest()
+        return piece_batches(batches, tokenizer_file, end_id, longest)
 
     # Unfolding the pieces would otherwise make Spark tokenize twice, first to drop texts without any.
     return F.arrow_udf(run, PIECES).asNondeterministic()(text)

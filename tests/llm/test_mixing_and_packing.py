@@ -4,11 +4,12 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablescope.llm.mixing import cycling_weights, mix, repetitions, word_count
 from tablescope.llm.packing import best_fit_decreasing, fewest_bins, pack
-from tablescope.llm.tokens import tokenized_pieces
+from tablescope.llm.tokens import TEXTS_AT_ONCE, piece_batches, tokenized_pieces
 
 SCHEMA = "doc_id bigint, source string, text string, size string"
 
@@ -105,3 +106,9 @@ def test_pieces_equal_the_tokenizer(table):
         got[r.doc_id] += np.frombuffer(r.ids, dtype="<u4").tolist()
     tokenizer = Tokenizer.from_file(path)
     assert dict(got) == {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for k, t in enumerate(texts)}
+
+
+def test_ids_leave_the_worker_some_texts_at_a_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    sizes = [len(found) for found in piece_batches(iter([pa.array(["some words"] * (2 * TEXTS_AT_ONCE + 1)), pa.array([None], pa.string())]), path, 1, 16)]
+    assert sizes == [TEXTS_AT_ONCE, TEXTS_AT_ONCE, 1, 1]
