@@ -9,6 +9,7 @@ import pytest
 from tablescope.functions.kinds import kind_of
 from tablescope.operators.quality import quality_report
 from tablescope.operators.stats import scan_columns
+from tablescope.plans import store
 
 ABBR = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 FULL = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
@@ -92,3 +93,14 @@ def test_best_formats_match_brute_force(spark, sf0001):
     for c in stats.columns:
         if c.kind == "text":
             assert c.format_counts == [sum(is_date(r[c.name], s) for r in rows) for s in SHAPES], c.name
+
+
+def test_lines_without_outliers_are_written_apart_too(spark, tmp_path):
+    data, before = str(tmp_path / "data"), spark.conf.get("tablescope.output.dir")
+    spark.createDataFrame([(k, 1.0 + k % 2) for k in range(30)], "row_id bigint, sales double").write.parquet(f"{data}/shop_orders.parquet")
+    spark.conf.set("tablescope.output.dir", str(tmp_path / "out"))
+    try:
+        assert store.outlier_rows(spark, data).count() == 0
+    finally:
+        spark.conf.set("tablescope.output.dir", before)
+    assert [spark.read.parquet(str(tmp_path / f"out/shop_orders_by_sales_outlier/_outlier={side}")).count() for side in ("true", "false")] == [0, 30]
