@@ -1,4 +1,6 @@
-from tablescope.operators.quality import column_quality, quality_advice, quality_report, sigma_bands, table_kpis
+import re
+
+from tablescope.operators.quality import column_quality, duplicate_groups, quality_advice, quality_report, sigma_bands, table_kpis
 from tablescope.operators.stats import distinct_sketch
 
 
@@ -61,3 +63,18 @@ def test_approximate_counts_see_empty_text(spark):
     df = spark.createDataFrame([("", 1), ("a", 1), ("b", 2), (None, None)], "t string, n int")
     sketches = df.select(distinct_sketch(df.t, text=True).alias("t"), distinct_sketch(df.n).alias("n")).first()
     assert (round(sketches.t), round(sketches.n)) == (3, 2)
+
+
+def shuffled_by(df):
+    return re.findall(r"hashpartitioning\(([^)]*)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_different_rows_stay_apart_without_shuffling_them(spark):
+    schema = "a string, b string, c double, d array<string>"
+    rows = [("x", None, 0.0, ["x", None]), (None, "x", 0.0, ["x", None]), ("x", None, 0.0, [None, "x"]), ("x", None, None, ["x", None]), ("x", "", 0.0, None)]
+    df = spark.createDataFrame([*rows, ("x", None, -0.0, ["x", None]), rows[4], rows[4]], schema)
+    assert scores(df)[1] == 62.5
+    assert sorted(map(tuple, duplicate_groups(df, ["a", "b"]).collect()), key=str) == [("x", "", 3), ("x", None, 2)]
+    for result in (quality_report(df),):
+        keys = shuffled_by(result)
+        assert keys and not any(k.startswith("a#") or " a#" in k for k in keys)
