@@ -75,6 +75,6 @@ def test_different_rows_stay_apart_without_shuffling_them(spark):
     df = spark.createDataFrame([*rows, ("x", None, -0.0, ["x", None]), rows[4], rows[4]], schema)
     assert scores(df)[1] == 62.5
     assert sorted(map(tuple, duplicate_groups(df, ["a", "b"]).collect()), key=str) == [("x", "", 3), ("x", None, 2)]
-    for result in (quality_report(df),):
+    for result in (quality_report(df), duplicate_groups(df, ["b"])):
         keys = shuffled_by(result)
         assert keys and not any(k.startswith("a#") or " a#" in k for k in keys)
