@@ -6,7 +6,7 @@ import random
 import tempfile
 
 from tablescope.operators import charts, quality
-from tablescope.streaming import monthly
+from tablescope.streaming import monthly, questions
 from tablescope.streaming.quality import QualityStream
 
 SCHEMA = "row_id bigint, order_date string, sales double, loaded_at timestamp_ntz"
@@ -58,3 +58,22 @@ def test_every_published_report_equals_the_batch_report(spark):
         so_far = spark.createDataFrame([r for rows in arrivals[: k + 1] for r in rows], SCHEMA)
         assert published[k] == tuple(quality.quality_report(so_far).first())
     assert tuple(qs.report(spark).first()) == published[len(arrivals) - 1]
+
+
+def test_questions_are_answered_once_and_with_adaptive_plans(spark, monkeypatch):
+    facts = spark.createDataFrame([("2020-01-05", "Oslo", 10.0), ("2021-03-01", "Rome", 5.0), (None, "Rome", 7.0)], "order_date string, city string, sales double")
+    run, adaptive = tempfile.mkdtemp(prefix="stream-questions-"), []
+    # Invented questions; the second arrives twice.
+    for rows in ([(1, "sales in rome"), (2, "sales in 2020")], [(2, "sales in 2020"), (3, "compare 2020 vs 2021")]):
+        spark.createDataFrame(rows, "question_id bigint, question string").coalesce(1).write.mode("append").parquet(f"{run}/landing")
+
+    def answer(batch, *args, _answer=questions.answer, **named):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return _answer(batch, *args, **named)
+
+    monkeypatch.setattr(questions, "answer", answer)
+    asked = spark.readStream.schema("question_id bigint, question string").option("maxFilesPerTrigger", 1).parquet(f"{run}/landing")
+    questions.start_answering(asked, facts, f"{run}/sink", f"{run}/checkpoint", trigger_once=True).awaitTermination()
+    found = questions.answers_so_far(spark, f"{run}/sink").select("question_id", "status", "total", "difference")
+    assert sorted(map(tuple, found.collect())) == [(1, "total", 5.0, None), (2, "total", 10.0, None), (3, "compare", None, -5.0)]
+    assert adaptive == ["true", "true"]
