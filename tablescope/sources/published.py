@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+# Renames mostly wait for the file system, so several run side by side.
+RENAMING_THREADS = 8
 
 
 def publish_csv(lines: DataFrame, names: DataFrame, root: str) -> None:
@@ -17,23 +23,38 @@ def publish_csv(lines: DataFrame, names: DataFrame, root: str) -> None:
     """
     spark = lines.sparkSession
     root, run = root.rstrip("/"), uuid.uuid4().hex
-    staged = f"{root}/_staged/{run}"
+    staged, replaced = f"{root}/_staged/{run}", f"{root}/_replaced/{run}"
     out = lines.join(names.select("file_id"), "file_id").repartition("file_id", "part").sortWithinPartitions("file_id", "part", "line_no")
     out.select("file_id", "part", "line").write.partitionBy("file_id", "part").text(staged)
 
+    # Spark lists the staged files, so that a table costs the loop below a few renames only.
+    written = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(staged).where("length > 0").select(
+        *(F.regexp_extract("path", r"/file_id=(-?\d+)/part=(\d+)/[^/]*$", k).cast("bigint").alias(c) for k, c in ((1, "file_id"), (2, "part"))), "path"
+    )
+    tables = written.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("part", "path"))).alias("files"))
+    folder = F.replace(F.replace("name", F.lit("/"), F.lit("%2F")), F.lit(":"), F.lit("%3A"))
+    named = names.distinct().join(tables, "file_id").groupBy(folder.alias("folder")).agg(F.array_sort(F.collect_list(F.struct("file_id", "files"))).alias("tables"))
+
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-    for row in names.toLocalIterator():
-        name = row["name"].replace("/", "%2F").replace(":", "%3A")
-        finished, target = path(staged, f"finished-{row.file_id}"), path(root, name)
-        files.mkdirs(finished)
-        for folder in files.listStatus(path(f"{staged}/file_id={row.file_id}")):
-            part = int(folder.getPath().getName().split("=")[1])
-            for k, text in enumerate(x for x in files.listStatus(folder.getPath()) if x.getLen()):
-                files.rename(text.getPath(), path(finished, f"part-{part:05d}-{k}.csv"))
-        if files.exists(target):
-            files.mkdirs(path(f"{root}/_replaced/{run}"))
-            files.rename(target, path(f"{root}/_replaced/{run}", name))
-        if not files.rename(finished, target):
+
+    def rename(source: str, target: str) -> None:
+        if not files.rename(path(source), path(target)):
             raise OSError(f"could not publish {target}")
+
+    def publish(row: Row) -> None:
+        target = f"{root}/{row.folder}"
+        for k, table in enumerate(row.tables):
+            finished = table.files[0].path.rpartition("/")[0]
+            for i, file in enumerate(table.files):
+                rename(file.path, f"{finished}/part-{file.part:05d}-{i}.csv")
+            if files.exists(path(target)):
+                files.mkdirs(path(f"{replaced}/{k}" if k else replaced))
+                rename(target, f"{replaced}/{k}/{row.folder}" if k else f"{replaced}/{row.folder}")
+            rename(finished, target)
+
+    rows = named.toLocalIterator()
+    with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+        while some := list(islice(rows, 1000)):
+            list(pool.map(publish, some))
     files.delete(path(staged), True)

@@ -143,6 +143,24 @@ def test_published_folders_are_replaced_whole(spark, tmp_path):
     assert len(list((tmp_path / "_replaced").iterdir())) == 1 and not list((tmp_path / "_staged").iterdir())
 
 
+def test_publishing_takes_few_calls_per_table(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **named: calls.append(args[0]) or send(*args, **named))
+
+    def publish(n):
+        # Invented tables of one row each.
+        lines = spark.range(n).selectExpr("id file_id", "0 part", "inline(array(struct(-1L line_no, 'a' line), struct(0L line_no, string(id) line)))")
+        before = len(calls)
+        publish_csv(lines, spark.range(n).selectExpr("id file_id", "concat('t', id, '.csv') name"), str(tmp_path / str(n)))
+        return len(calls) - before
+
+    few, many = publish(2), publish(42)
+    assert (many - few) / 40 < 20
+    assert [p.name for p in (tmp_path / "42" / "t41.csv").glob("*.csv")] == ["part-00000-0.csv"]
+    assert (tmp_path / "42" / "t41.csv" / "part-00000-0.csv").read_text() == "a\n41\n"
+
+
 def test_cells_may_be_long(spark):
     content = ("name,note\nx," + "long " * 40_000 + "\n").encode()
     rows = csv_records(spark.createDataFrame([(1, "a.csv", bytearray(content))], "file_id long, file_name string, content binary")).collect()
