@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablescope.operators import uploaded
 from tablescope.operators import uploaded_cleaning as cleaning
+from tablescope.session import Scratch
 from tablescope.sources.published import publish_csv
 from tablescope.streaming.sinks import per_batch, read_batches, write_batch
 
@@ -24,9 +25,12 @@ STATUS_SCHEMA = "file_id bigint, file_name string, reader string, status string,
 
 def start_ingest(uploads: DataFrame, root: str, trigger_once: bool = False) -> StreamingQuery:
     root = root.rstrip("/")
+    scratch = Scratch(uploads.sparkSession, "arrived-uploads")
 
     def ingest_batch(batch: DataFrame, bid: int) -> None:
-        u = uploaded.decode(batch)
+        # Uploads that arrive in one file are dealt to many tasks. They are read back in the session that started
+        # the stream, since a stream's own session plans without adaptive execution.
+        u = uploaded.decode(scratch.keep(batch.repartition("file_id"), str(bid)))
         write_batch(u.files.select(*[c.split()[0] for c in STATUS_SCHEMA.split(", ")]), f"{root}/status", bid)
         write_batch(
             u.files.where(F.col("status") == "unreadable").select("file_id", "file_name", "reader", "problem"),
@@ -34,6 +38,7 @@ def start_ingest(uploads: DataFrame, root: str, trigger_once: bool = False) -> S
         )
         cleaned = cleaning.clean(u)
         publish_csv(cleaning.csv_lines(cleaned), cleaned.files.select("file_id", F.col("file_id").cast("string").alias("name")), f"{root}/cleaned")
+        scratch.drop(str(bid))
 
     w = uploads.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(per_batch(ingest_batch))
     if trigger_once:

@@ -6,7 +6,7 @@ import random
 import tempfile
 
 from tablescope.operators import charts, quality
-from tablescope.streaming import monthly, questions
+from tablescope.streaming import monthly, questions, uploads
 from tablescope.streaming.quality import QualityStream
 
 SCHEMA = "row_id bigint, order_date string, sales double, loaded_at timestamp_ntz"
@@ -77,3 +77,21 @@ def test_questions_are_answered_once_and_with_adaptive_plans(spark, monkeypatch)
     found = questions.answers_so_far(spark, f"{run}/sink").select("question_id", "status", "total", "difference")
     assert sorted(map(tuple, found.collect())) == [(1, "total", 5.0, None), (2, "total", 10.0, None), (3, "compare", None, -5.0)]
     assert adaptive == ["true", "true"]
+
+
+def test_arrived_uploads_are_ingested_with_adaptive_plans(spark, monkeypatch):
+    run, adaptive = tempfile.mkdtemp(prefix="stream-uploads-"), []
+    schema = "file_id bigint, file_name string, uploaded_at timestamp_ntz, content binary"
+    # Invented uploads; the second is empty.
+    rows = [(1, "a.csv", dt.datetime(2024, 1, 1), bytearray(b"x,y\n1,2\n")), (2, "b.csv", dt.datetime(2024, 1, 2), bytearray())]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run}/landing")
+
+    def decode(batch, _decode=uploads.uploaded.decode):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return _decode(batch)
+
+    monkeypatch.setattr(uploads.uploaded, "decode", decode)
+    uploads.start_ingest(spark.readStream.schema(schema).parquet(f"{run}/landing"), f"{run}/out", trigger_once=True).awaitTermination()
+    found = uploads.ingested(spark, f"{run}/out").select("file_id", "status", "n_rows")
+    assert sorted(map(tuple, found.collect())) == [(1, "ok", 1), (2, "unreadable", None)]
+    assert adaptive == ["true"]
